@@ -291,7 +291,7 @@ def delete_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     )
     quality.orphans(enriched).first()
     cleaned = quality.without_orphans(loaded, enriched)
-    return save_table(cleaned, f"{store}-cleaned")
+    return save_table(cleaned, f"{store}-cleaned").select("tripid", "source_file", "line_no", "v")
 
 
 # --- masking audit ---------------------------------------------------------------

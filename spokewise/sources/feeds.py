@@ -23,8 +23,7 @@ FEED_PATHS: Mapping[str, str] = {
 def read_tagged(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read whole-file JSON documents from storage, one row per ``tag: path``."""
     frames = [
-        spark.read.option("wholetext", "true")
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.lit(tag).alias("feed"),
             F.col("_metadata.file_path").alias("path"),

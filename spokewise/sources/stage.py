@@ -8,6 +8,8 @@ read from real folders, or taken from tables that already hold them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,13 @@ def peek(lines: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def _path_part(uri: str) -> str:
+    return re.sub(_SCHEME, "", uri)
+
+
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
 def read_stage_lines(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Read the text files under a real folder as numbered lines.
 
@@ -74,18 +83,19 @@ def read_stage_lines(spark: SparkSession, root: str, base: str | None = None) ->
     A trailing newline does not make an extra empty line. ``source_file`` is
     the path relative to ``base`` (default: ``root``).
     """
-    base = (base or root).rstrip("/") + "/"
+    prefix = _path_part((base or root).rstrip("/") + "/")
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root, wholetext=True)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
             F.regexp_replace(F.col("value"), r"\n$", "").alias("value"),
         )
     )
-    rel = F.expr(f"substring(path, instr(path, '{base.split('://')[-1]}') + {len(base.split('://')[-1])})")
+    rel = F.when(
+        F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})")
+    ).otherwise(F.col("path"))
     return raw.select(
         rel.alias("source_file"),
         "file_modified",
