@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Origin for whole-unit counts; earlier than any wall-clock time we handle.
-_ORIGIN = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
-
 GRAINS = ("minute", "hour", "day", "week", "month", "year")
 
 
@@ -52,13 +49,21 @@ def parse_object(doc: Column | str) -> Column:
     return F.when(is_object & single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def minutes_since_origin(ts: Column | str) -> Column:
-    return F.timestamp_diff("MINUTE", _ORIGIN, _col(ts))
+def _from_fields(ts: Column, with_hour: bool, with_minute: bool) -> Column:
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(
+        F.year(ts),
+        F.month(ts),
+        F.dayofmonth(ts),
+        F.hour(ts) if with_hour else zero,
+        F.minute(ts) if with_minute else zero,
+        zero,
+    )
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed from start to end: 00:00:59 to 00:01:01 is 1."""
-    return minutes_since_origin(end) - minutes_since_origin(start)
+    return F.timestamp_diff("MINUTE", bucket(start, "minute"), bucket(end, "minute"))
 
 
 def add(unit: str, n: Column | int, ts: Column | str) -> Column:
@@ -76,9 +81,9 @@ def bucket(ts: Column | str, grain: str) -> Column:
     grain = grain.lower()
     day = ts.cast("date")
     if grain == "minute":
-        return F.timestamp_add("MINUTE", minutes_since_origin(ts), _ORIGIN)
+        return _from_fields(ts, True, True)
     if grain == "hour":
-        return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", _ORIGIN, ts), _ORIGIN)
+        return _from_fields(ts, True, False)
     if grain == "day":
         return day.cast("timestamp_ntz")
     if grain in ("week", "month", "year"):
@@ -99,8 +104,8 @@ def days_after_monday(ts: Column | str) -> Column:
 def format_timestamp(ts: Column | str) -> Column:
     """Text ``yyyy-MM-dd HH:mm:ss.SSS`` of a wall-clock timestamp, zone-free."""
     ts = _col(ts)
-    micros = F.timestamp_diff("MICROSECOND", _ORIGIN, ts)
-    millis = F.lpad(F.floor(F.pmod(micros, F.lit(1_000_000)) / 1000).cast("string"), 3, "0")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    millis = F.lpad(F.pmod(F.floor(seconds * 1000), F.lit(1000)).cast("string"), 3, "0")
     return F.concat(F.substring(ts.cast("string"), 1, 19), F.lit("."), millis)
 
 
