@@ -9,7 +9,9 @@ from spokewise.functions.columns import (
     format_timestamp,
     in_years,
     minutes_between,
-    parse_object,
+    is_one_object,
+    object_candidates,
+    object_of,
     round_to,
     to_integer,
     truncate,
@@ -51,7 +53,9 @@ __all__ = [
     "mask_integer",
     "mask_string",
     "minutes_between",
-    "parse_object",
+    "is_one_object",
+    "object_candidates",
+    "object_of",
     "point",
     "polygons",
     "register_sql_functions",

@@ -32,21 +32,33 @@ def field(v: Column | str, path: str, dtype: str, lenient: bool = True) -> Colum
     return fn(_col(v), path, dtype)
 
 
-def parse_object(doc: Column | str) -> Column:
-    """Parse text that holds exactly one JSON object into a variant, else NULL.
+_OBJECT_START = r"^[ \t\n\r]*\{"
 
-    ``try_parse_json`` stops after the first value and ignores what follows, so
-    the text is parsed inside ``[doc,0]``: that parses only when ``doc`` is one
-    complete value, and the trailing 0 must be the second and last element.
-    The leading ``{`` makes the value an object rather than an array or scalar.
+
+def object_candidates(doc: Column | str, fields: str) -> Column:
+    """The text ``[doc,{}]`` read as an array of structs with ``fields`` (a DDL field list).
+
+    A JSON reader stops after the first value and ignores what follows, so the
+    text is read inside ``[doc,{}]``: the array has exactly two elements only
+    when ``doc`` is one complete value with nothing after it. Keys match
+    case-sensitively and only the named keys are read. A string field takes any
+    JSON value as its text (an object or number included); a value that does
+    not fit a struct field gives NULL for that field alone; a repeated key keeps
+    its last value.
     """
-    doc = _col(doc)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(",0]")))
-    single = (F.try_variant_get(wrapped, "$[1]", "int") == 0) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    is_object = doc.rlike(r"^[ \t\n\r]*\{")
-    return F.when(is_object & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.from_json(F.concat(F.lit("["), _col(doc), F.lit(",{}]")), f"array<struct<{fields}>>")
+
+
+def object_of(doc: Column | str, candidates: Column | str) -> Column:
+    """The parsed object when ``doc`` is exactly one JSON object, else NULL."""
+    doc, c = _col(doc), _col(candidates)
+    return F.when(doc.rlike(_OBJECT_START) & (F.size(c) == 2), c[0])
+
+
+def is_one_object(doc: Column | str) -> Column:
+    """True when ``doc`` holds exactly one JSON object and nothing else."""
+    c = object_candidates(doc, "_ string")
+    return F.coalesce(_col(doc).rlike(_OBJECT_START) & (F.size(c) == 2), F.lit(False))
 
 
 def _from_fields(ts: Column, with_hour: bool, with_minute: bool) -> Column:

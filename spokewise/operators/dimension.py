@@ -1,10 +1,11 @@
 """Joins of a large fact table to a small dimension, broadcast only behind a size check.
 
-A dimension is broadcast when counting it (stopping at ``max_rows + 1``)
-proves it holds at most ``max_rows`` rows; otherwise the join is left to
-Spark's shuffle strategies, with adaptive execution handling skew. The fact
-side is never shuffled on a broadcast, so a hot key (one station holding a
-tenth of all trips) costs nothing extra.
+A dimension is first computed once into the session's checkpoint folder, which
+also cuts its lineage; it is broadcast when counting that copy (stopping at
+``max_rows + 1``) proves it holds at most ``max_rows`` rows. Otherwise the join
+is left to Spark's shuffle strategies, with adaptive execution handling skew.
+The fact side is never shuffled on a broadcast, so a hot key (one station
+holding a tenth of all trips) costs nothing extra.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.workspace import checkpoint_root
+
 # Rows up to which a dimension is broadcast. A station or weather-day row is
 # a few hundred bytes, so this bounds a broadcast to a few hundred megabytes.
 DEFAULT_MAX_ROWS = 500_000
@@ -23,8 +26,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def sized(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its row count is proven small."""
-    return F.broadcast(dim) if row_count_at_most(dim, max_rows) else dim
+    """``dim`` computed once, with a broadcast hint when its row count is proven small.
+
+    Without the stored copy the size check and the join would each compute
+    the dimension from its sources again.
+    """
+    checkpoint_root(dim.sparkSession)
+    kept = dim.checkpoint(eager=True)
+    return F.broadcast(kept) if row_count_at_most(kept, max_rows) else kept
 
 
 def join_dimension(

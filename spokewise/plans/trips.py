@@ -1,9 +1,9 @@
 """Trip documents: validation and typing.
 
 A trip line is a distinct ``(source_file, line_no)``; its ``doc`` holds one
-trip as a JSON object with upper-case keys. Typing is one projection of
-variant paths, so only the fields a query uses are read, and it runs on the
-map side before any shuffle.
+trip as a JSON object with upper-case keys. Each line is parsed exactly once,
+on the map side before any shuffle, by a streaming JSON read of only the keys
+trips use; every typed column is then a cast of one of those texts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.columns import field, in_years, minutes_between, parse_object
+from spokewise.functions.columns import in_years, minutes_between, object_candidates, object_of
 from spokewise.functions.masking import apply_masks
 from spokewise.sources.stage import LINE_KEY
 
@@ -37,13 +37,42 @@ TYPED_COLUMNS = [
     "payment_num",
 ]
 
+# The keys of a trip document that typing reads, every value as text.
+TRIP_DOC_FIELDS = (
+    "STARTTIME string, ENDTIME string, START_STATION_ID string, END_STATION_ID string, "
+    "BIKE struct<BIKEID string, BIKE_TYPE string>, "
+    "RIDER struct<RIDERID string, FIRST_NAME string, LAST_NAME string, DOB string, GENDER string, "
+    "MEMBER_TYPE string, PAYMENT struct<TYPE string, CC_TYPE string, PHONE_TYPE string, PHONE_NUM string, "
+    "CC_NUM string>>"
+)
+
 _STARTTIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def _integer_ok(v: Column, path: str) -> Column:
-    text = field(v, path, "string")
-    return text.isNotNull() & text.rlike(_INTEGER_TEXT) & field(v, path, "bigint").isNotNull()
+def parse_documents(docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] = LINE_KEY) -> DataFrame:
+    """``keep`` plus ``_t``: the trip keys as text, NULL unless the document is one JSON object.
+
+    The parse sits inside a one-element explode. The optimizer neither copies
+    a generator's output expression into later projections nor pushes filters
+    on it below the generator, so each document is parsed once however many
+    columns and filters read it.
+    """
+    keep = list(keep)
+    parsed = docs.select(
+        *keep,
+        F.col(doc_col).alias("_doc"),
+        F.explode(F.array(object_candidates(doc_col, TRIP_DOC_FIELDS))).alias("_c"),
+    )
+    return parsed.select(*keep, object_of("_doc", "_c").alias("_t"))
+
+
+def _integer(text: Column) -> Column:
+    return text.try_cast("bigint")
+
+
+def _integer_ok(text: Column) -> Column:
+    return text.isNotNull() & text.rlike(_INTEGER_TEXT) & _integer(text).isNotNull()
 
 
 def check_documents(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
@@ -54,25 +83,25 @@ def check_documents(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     START_STATION_ID and END_STATION_ID are integers, digit strings included
     ('bad_station'). Keys are case-sensitive. Nothing else is checked.
     """
-    v = parse_object(F.col(doc_col))
-    checked = lines.withColumn("_v", v)
-    start_text = field("_v", "$.STARTTIME", "string")
+    others = [c for c in lines.columns if c != "_t"]
+    t = F.col("_t")
+    start_text = t["STARTTIME"]
     start_ok = (
         start_text.isNotNull()
         & start_text.rlike(_STARTTIME_TEXT)
-        & field("_v", "$.STARTTIME", "timestamp_ntz").isNotNull()
+        & start_text.try_cast("timestamp_ntz").isNotNull()
     )
-    v_ = F.col("_v")
-    stations_ok = _integer_ok(v_, "$.START_STATION_ID") & _integer_ok(v_, "$.END_STATION_ID")
+    stations_ok = _integer_ok(t["START_STATION_ID"]) & _integer_ok(t["END_STATION_ID"])
     reason = (
-        F.when(v_.isNull(), F.lit("not_json"))
+        F.when(t.isNull(), F.lit("not_json"))
         .when(~start_ok, F.lit("bad_starttime"))
         .when(~stations_ok, F.lit("bad_station"))
     )
     return (
-        checked.withColumn("reason", reason)
+        parse_documents(lines, doc_col, keep=others)
+        .withColumn("reason", reason)
         .withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantined"))
-        .drop("_v")
+        .drop("_t")
     )
 
 
@@ -85,42 +114,37 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_columns(v: Column | str) -> list[Column]:
-    """The typed trip fields read from a parsed document variant."""
-    v = F.col(v) if isinstance(v, str) else v
-    start = field(v, "$.STARTTIME", "timestamp_ntz")
-    end = field(v, "$.ENDTIME", "timestamp_ntz")
-    first = field(v, "$.RIDER.FIRST_NAME", "string")
-    last = field(v, "$.RIDER.LAST_NAME", "string")
-    pay = "$.RIDER.PAYMENT"
+def typed_columns(t: Column | str) -> list[Column]:
+    """The typed trip fields cast from the parsed key texts ``t``."""
+    t = F.col(t) if isinstance(t, str) else t
+    start = t["STARTTIME"].try_cast("timestamp_ntz")
+    end = t["ENDTIME"].try_cast("timestamp_ntz")
+    rider, bike = t["RIDER"], t["BIKE"]
+    pay = rider["PAYMENT"]
     return [
         start.alias("starttime"),
         end.alias("endtime"),
         minutes_between(start, end).alias("duration"),
-        field(v, "$.START_STATION_ID", "bigint").alias("start_station_id"),
-        field(v, "$.END_STATION_ID", "bigint").alias("end_station_id"),
-        field(v, "$.BIKE.BIKEID", "string").alias("bikeid"),
-        field(v, "$.BIKE.BIKE_TYPE", "string").alias("bike_type"),
-        field(v, "$.RIDER.RIDERID", "bigint").alias("riderid"),
-        F.concat(first, F.lit(" "), last).alias("rider_name"),
-        F.try_to_date(field(v, "$.RIDER.DOB", "string"), "yyyy/MM/dd").alias("dob"),
-        field(v, "$.RIDER.GENDER", "string").alias("gender"),
-        field(v, "$.RIDER.MEMBER_TYPE", "string").alias("member_type"),
-        field(v, f"{pay}.TYPE", "string").alias("payment"),
-        F.coalesce(field(v, f"{pay}.CC_TYPE", "string"), field(v, f"{pay}.PHONE_TYPE", "string")).alias(
-            "payment_type"
-        ),
-        F.coalesce(field(v, f"{pay}.PHONE_NUM", "string"), field(v, f"{pay}.CC_NUM", "string")).alias(
-            "payment_num"
-        ),
+        _integer(t["START_STATION_ID"]).alias("start_station_id"),
+        _integer(t["END_STATION_ID"]).alias("end_station_id"),
+        bike["BIKEID"].alias("bikeid"),
+        bike["BIKE_TYPE"].alias("bike_type"),
+        _integer(rider["RIDERID"]).alias("riderid"),
+        F.concat(rider["FIRST_NAME"], F.lit(" "), rider["LAST_NAME"]).alias("rider_name"),
+        F.try_to_date(rider["DOB"], "yyyy/MM/dd").alias("dob"),
+        rider["GENDER"].alias("gender"),
+        rider["MEMBER_TYPE"].alias("member_type"),
+        pay["TYPE"].alias("payment"),
+        F.coalesce(pay["CC_TYPE"], pay["PHONE_TYPE"]).alias("payment_type"),
+        F.coalesce(pay["PHONE_NUM"], pay["CC_NUM"]).alias("payment_num"),
     ]
 
 
 def type_documents(docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] = LINE_KEY) -> DataFrame:
     """Type every row whose document is one JSON object; other rows are dropped."""
     keep = list(keep)
-    parsed = docs.select(*keep, parse_object(F.col(doc_col)).alias("_v")).where(F.col("_v").isNotNull())
-    return parsed.select(*keep, *typed_columns("_v"))
+    parsed = parse_documents(docs, doc_col, keep).where(F.col("_t").isNotNull())
+    return parsed.select(*keep, *typed_columns("_t"))
 
 
 def trips_typed(lines: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
@@ -128,12 +152,13 @@ def trips_typed(lines: DataFrame, years: Iterable[int] | None = None) -> DataFra
 
     With ``years``, only trips starting in those calendar years are kept; the
     filter runs before the de-duplication shuffle, which then carries only
-    the kept rows.
+    the kept rows. Rows of one line are copies, so they type to equal rows and
+    a plain distinct (a hash aggregate) leaves one per line.
     """
     typed = type_documents(lines)
     if years is not None:
         typed = typed.where(in_years("starttime", years))
-    return typed.dropDuplicates(LINE_KEY).select(*TYPED_COLUMNS)
+    return typed.select(*TYPED_COLUMNS).distinct()
 
 
 def trips_masked(lines: DataFrame, role: str | None = "developer", years: Iterable[int] | None = None) -> DataFrame:

@@ -54,11 +54,12 @@ def file_stats(listing: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (source_file, line_no).
 
-    Repeated rows of a line are exact copies, so any copy stands for the line.
-    The de-duplication is a hash aggregate with a map-side partial step, so a
+    Rows that share a line are exact copies, so removing repeated rows leaves
+    one per line. Grouping on every column (rather than keeping the first of
+    each line) runs as a hash aggregate with a map-side partial step, so a
     line repeated many times collapses before the shuffle.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def peek(lines: DataFrame, prefix: str) -> DataFrame:

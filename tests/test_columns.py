@@ -8,7 +8,9 @@ from spokewise.functions.columns import (
     format_date,
     format_timestamp,
     minutes_between,
-    parse_object,
+    is_one_object,
+    object_candidates,
+    object_of,
     to_integer,
     truncate,
     week_day,
@@ -72,8 +74,17 @@ def test_format_date(spark):
     assert df.select(format_date("d").alias("t")).first().t == "1953/06/06"
 
 
-def test_parse_object_accepts_exactly_one_object(spark):
-    docs = ['{"a":1}', '  {"a":2} ', '', '{"a":', '[1]', 'null', '{"a":1}{"b":2}', '{"a":1},0', '"x"', '{}']
+def test_is_one_object_accepts_exactly_one_object(spark):
+    docs = ['{"a":1}', '  {"a":2} ', '', '{"a":', '[1]', 'null', '{"a":1}{"b":2}', '{"a":1},0', '"x"', '{}', '{"a":1} x',
+            '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}\n']
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
-    got = [r.ok for r in df.select(parse_object("doc").isNotNull().alias("ok")).collect()]
-    assert got == [True, True, False, False, False, False, False, False, False, True]
+    got = [r.ok for r in df.select(is_one_object("doc").alias("ok")).collect()]
+    assert got == [True, True, False, False, False, False, False, False, False, True, False, False, False, True]
+
+
+def test_object_of_reads_named_keys_as_text(spark):
+    docs = ['{"A":12,"B":{"C":"x"},"a":5}', '{"A":"007","B":"flat"}', '{"A":{"n":1},"B":null}', '{"A":1,"A":2}', '{"A":1']
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    c = object_candidates("doc", "A string, B struct<C string>")
+    got = [tuple(r.o) if r.o else None for r in df.select(object_of("doc", c).alias("o")).collect()]
+    assert got == [("12", ("x",)), ("007", None), ('{"n":1}', None), ("2", None), None]
