@@ -7,6 +7,7 @@ session's checkpoint dir and return it as read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from spokewise.jobs import tables as T
 from spokewise.operators import quality
 from spokewise.operators.sampling import preview, sample_rows
 from spokewise.plans import reports
+from spokewise.plans.activity import latest_event, recent_tagged_activity
 from spokewise.plans.enrich import with_stations, with_weather
 from spokewise.plans.stations import (
     neighborhood_records,
@@ -307,3 +309,31 @@ def masking_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["validate_lines"]
+
+
+# --- event log --------------------------------------------------------------------
+
+
+def recent_tagged_activity_job(
+    spark: SparkSession,
+    root: str,
+    user: int | None = None,
+    tag: str | None = None,
+    as_of: dt.datetime | None = None,
+    minutes: int = 60,
+    limit: int = 500,
+) -> DataFrame:
+    """A user's latest tagged events of the past hour.
+
+    Unset parameters come from the newest event in the log: its user, its
+    type and its time.
+    """
+    events = T.table(spark, root, "events")
+    if user is None or tag is None or as_of is None:
+        latest = latest_event(events)
+        if latest is None:
+            return events.select(*(F.col(c) for c in ("event_id", "ts", "user_id", "event_type"))).limit(0)
+        user = latest["user_id"] if user is None else user
+        tag = latest["event_type"] if tag is None else tag
+        as_of = latest["ts"] if as_of is None else as_of
+    return recent_tagged_activity(events, user, tag, as_of, minutes, limit)
