@@ -29,7 +29,7 @@ from spokewise.plans.trips import TYPED_COLUMNS, trips_masked, trips_typed, vali
 from spokewise.plans.weather import coverage, temperature_conversions
 from spokewise.sources import stage
 from spokewise.sources.sinks import materialize_by_day, save_table, with_day_columns
-from spokewise.workspace import run_folder
+from spokewise.workspace import checkpoint_root, run_folder
 
 DEFAULT_SEED = 20240601
 
@@ -221,18 +221,16 @@ def top_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,
 
 
 def station_hourly_profile_job(spark: SparkSession, root: str, station: str | None = None) -> DataFrame:
-    """Hourly profile of one start station; by default the busiest start station name."""
+    """Hourly profile of one start station; by default the busiest start station name.
+
+    For the default, the trips are read once: the per-(station, hour) table is
+    stored in the checkpoint folder, then ranked and filtered there.
+    """
     e = T.enriched(spark, root)
-    if station is None:
-        top = (
-            e.where(F.col("start_station").isNotNull())
-            .groupBy("start_station")
-            .count()
-            .orderBy(F.desc("count"), F.asc("start_station"))
-            .first()
-        )
-        station = top["start_station"] if top else ""
-    return reports.station_hourly(e, station)
+    if station is not None:
+        return reports.station_hourly(e, station)
+    checkpoint_root(spark)
+    return reports.busiest_station_hourly(reports.station_hours(e).checkpoint(eager=True))
 
 
 def distinct_years_job(spark: SparkSession, root: str) -> DataFrame:

@@ -100,6 +100,39 @@ def station_hourly(enriched: DataFrame, station: str) -> DataFrame:
     )
 
 
+def station_hours(enriched: DataFrame) -> DataFrame:
+    """Per start station name and calendar hour: trips, mean minutes, mean km.
+
+    Each (station, hour) group holds the same rows as that hour in
+    ``station_hourly`` for the station, so its measures are the same.
+    """
+    return (
+        _trip_km(enriched.where(F.col("start_station").isNotNull()))
+        .groupBy("start_station", bucket("starttime", "hour").alias("hour"))
+        .agg(*_route_measures())
+    )
+
+
+def busiest_station_hourly(hours: DataFrame) -> DataFrame:
+    """The hourly profile of the start station with the most trips (ties: first name).
+
+    ``hours`` is ``station_hours`` output, best stored first: it is read once
+    to rank the stations and once for the profile.
+    """
+    top = (
+        hours.groupBy("start_station")
+        .agg(F.sum("num_trips").alias("_n"))
+        .orderBy(F.desc("_n"), F.asc("start_station"))
+        .first()
+    )
+    name = top["start_station"] if top else None
+    return (
+        hours.where(F.col("start_station") == F.lit(name))
+        .drop("start_station")
+        .orderBy(F.desc("num_trips"), F.asc_nulls_last("hour"))
+    )
+
+
 def popular_routes(enriched: DataFrame, years: Iterable[int], top: int | None = None) -> DataFrame:
     """Per start/end station name pair: trips, mean minutes and mean km; busiest first."""
     routes = (
