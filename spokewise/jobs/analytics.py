@@ -275,23 +275,39 @@ def orphan_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    lines = stage.distinct_lines(T.trip_lines(spark, root).select("source_file", "line_no", "doc"))
-    return quality.matching(lines, quality.orphan_keys(T.enriched(spark, root)))
+    """Distinct trip lines whose start or end station is unknown, with their text.
+
+    Station ids are read from each line and tested against the known station
+    ids, so the only shuffle is the removal of repeated lines, which runs
+    after the orphan filter and so carries only orphan lines.
+    """
+    from spokewise.plans.trips import type_documents
+
+    row = ["source_file", "line_no", "doc"]
+    trips = type_documents(T.trip_lines(spark, root), keep=row).select(*row, "start_station_id", "end_station_id")
+    found = quality.touching_unknown(trips, quality.known_stations(T.stations(spark, root)))
+    return stage.distinct_lines(found.select(*row))
 
 
 def delete_orphans_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load every file, count orphans, then write the cleaned trips table beside the loaded one."""
-    from spokewise.plans.trips import typed_loaded_trips
+    """Load every file, record the orphan count, then write the cleaned trips table beside the loaded one.
+
+    The count is stored as a one-row table next to the cleaned one. Removal
+    keeps the loaded rows whose start and end stations are both known, so
+    neither step shuffles the trips.
+    """
+    from spokewise.plans.trips import type_documents, typed_loaded_trips
     from spokewise.sources.loading import load_new_files
 
     store = run_folder(spark, "trips")
     loaded = load_new_files(spark, T.trip_lines(spark, root), store)
-    enriched = with_weather(
-        with_stations(typed_loaded_trips(loaded).drop("tripid"), T.stations(spark, root)), T.weather(spark, root)
-    )
-    quality.orphans(enriched).first()
-    cleaned = quality.without_orphans(loaded, enriched)
-    return save_table(cleaned, f"{store}-cleaned").select("tripid", "source_file", "line_no", "v")
+    stations = T.stations(spark, root)
+    enriched = with_weather(with_stations(typed_loaded_trips(loaded).drop("tripid"), stations), T.weather(spark, root))
+    save_table(quality.orphans(enriched), f"{store}-orphan-count")
+    row = ["tripid", "source_file", "line_no", "v"]
+    ids = type_documents(loaded, doc_col="v", keep=row).select(*row, "start_station_id", "end_station_id")
+    cleaned = quality.between_known(ids, quality.known_stations(stations)).select(*row)
+    return save_table(cleaned, f"{store}-cleaned")
 
 
 # --- masking audit ---------------------------------------------------------------
