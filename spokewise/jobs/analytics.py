@@ -28,7 +28,7 @@ from spokewise.plans.stations import (
 from spokewise.plans.trips import TYPED_COLUMNS, trips_masked, trips_typed, validate_lines
 from spokewise.plans.weather import coverage, temperature_conversions
 from spokewise.sources import stage
-from spokewise.sources.sinks import materialize_by_day, save_table, with_day_columns
+from spokewise.sources.sinks import materialize_by_day, save_table
 from spokewise.workspace import checkpoint_root, run_folder
 
 DEFAULT_SEED = 20240601
@@ -198,8 +198,8 @@ def trips_stations_weather_job(spark: SparkSession, root: str, role: str = "anal
 
 
 def enriched_trips_table_job(spark: SparkSession, root: str) -> DataFrame:
-    """Create or replace the enriched table for dashboards, partitioned by year."""
-    table = save_table(with_day_columns(T.enriched(spark, root)), run_folder(spark, "enriched"), ["year"])
+    """Create or replace the enriched table for dashboards: year folders, files clustered by start day."""
+    table = materialize_by_day(T.enriched(spark, root), run_folder(spark, "enriched"))
     from spokewise.plans.enrich import WEATHER_VIEW_COLUMNS
 
     return table.select(*WEATHER_VIEW_COLUMNS, "start_date", F.col("year").cast("int").alias("year"))

@@ -19,7 +19,7 @@ from spokewise.plans import reports
 from spokewise.plans import synth as S
 from spokewise.plans.trips import trips_typed, typed_loaded_trips
 from spokewise.sources.loading import load_new_files, load_year, quarantined_lines
-from spokewise.sources.sinks import export_summary, save_table, with_day_columns, write_documents
+from spokewise.sources.sinks import export_summary, materialize_by_day, save_table, write_documents
 from spokewise.sources.stage import read_stage_lines
 from spokewise.workspace import run_folder
 
@@ -174,7 +174,7 @@ def dashboard_refresh_job(spark: SparkSession, root: str, years: Sequence[int] =
     one row per report with its row count.
     """
     folder = run_folder(spark, "dashboard")
-    table = save_table(with_day_columns(T.enriched(spark, root)), f"{folder}/enriched", ["year"])
+    table = materialize_by_day(T.enriched(spark, root), f"{folder}/enriched")
     chosen = table.where(F.col("year").isin([int(y) for y in years]))
     built = {
         "years": reports.years(table),
