@@ -77,6 +77,16 @@ def sample_trips_job(spark: SparkSession, root: str, n: int = 1000, seed: int =
     return sample_rows(trips_typed(T.trip_lines(spark, root)), n, seed, stage.LINE_KEY)
 
 
+def station_daily_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes leaving and arriving per station and day, for rebalancing."""
+    return reports.station_daily_flow(trips_typed(T.trip_lines(spark, root)))
+
+
+def rider_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rider cohorts and the share of each cohort riding in later months."""
+    return reports.rider_retention(trips_typed(T.trip_lines(spark, root)))
+
+
 def preview_trips_job(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     return preview(trips_typed(T.trip_lines(spark, root)), n)
 

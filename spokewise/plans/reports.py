@@ -187,3 +187,61 @@ def daily_trips_weather(enriched: DataFrame, weather: DataFrame, years: Iterable
         F.col("observation_date").alias("trip_date"), "temp_avg_c", "temp_avg_f", "tot_precip_in", "wind_speed_mph"
     )
     return per_day.join(w, "trip_date", "left")
+
+
+def station_daily_flow(typed: DataFrame) -> DataFrame:
+    """Per station id and day: bikes leaving, bikes arriving and the net change.
+
+    Each trip becomes two movements with ``stack`` (a departure on its start
+    day at its start station, an arrival on its end day at its end station),
+    so one aggregation with a map-side partial step counts both; a busy
+    station is summed before the shuffle. Movements with no station or day
+    are left out. Ordered by day, then station.
+    """
+    moves = typed.select(
+        F.expr(
+            "stack(2, start_station_id, CAST(starttime AS DATE), 1, 0, "
+            "end_station_id, CAST(endtime AS DATE), 0, 1) AS (station_id, day, leaving, arriving)"
+        )
+    )
+    return (
+        moves.where(F.col("station_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("station_id", "day")
+        .agg(F.sum("leaving").cast("long").alias("departures"), F.sum("arriving").cast("long").alias("arrivals"))
+        .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+        .orderBy("day", "station_id")
+    )
+
+
+def rider_retention(typed: DataFrame) -> DataFrame:
+    """Monthly cohorts: riders by first month of riding, and how many ride in each later month.
+
+    Trips shrink first to distinct (rider, month) pairs, with a map-side
+    partial step, so a rider with many trips costs one row per month. A
+    window keyed by rider finds each rider's first month; the last aggregate
+    is one row per (cohort, month). ``retention`` is the share of the cohort
+    riding in that month, 1.0 in the cohort's own month.
+    """
+    month = F.trunc(F.col("starttime").cast("date"), "month")
+    active = (
+        typed.where(F.col("riderid").isNotNull() & F.col("starttime").isNotNull())
+        .select("riderid", month.alias("active_month"))
+        .distinct()
+    )
+    first = active.withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("riderid")))
+    counts = first.groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("riders"))
+    size = F.sum(F.when(F.col("active_month") == F.col("cohort_month"), F.col("riders"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return (
+        counts.withColumn("cohort_size", size.cast("long"))
+        .select(
+            "cohort_month",
+            "active_month",
+            F.months_between("active_month", "cohort_month").cast("long").alias("months_since"),
+            "riders",
+            "cohort_size",
+            (F.col("riders") / F.col("cohort_size")).alias("retention"),
+        )
+        .orderBy("cohort_month", "active_month")
+    )
