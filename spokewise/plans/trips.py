@@ -152,13 +152,16 @@ def trips_typed(lines: DataFrame, years: Iterable[int] | None = None) -> DataFra
 
     With ``years``, only trips starting in those calendar years are kept; the
     filter runs before the de-duplication shuffle, which then carries only
-    the kept rows. Rows of one line are copies, so they type to equal rows and
-    a plain distinct (a hash aggregate) leaves one per line.
+    the kept rows. Rows of one line are copies, so any one of them stands for
+    the line. De-duplicating on the line key (rather than on whole rows) lets
+    the optimizer drop every column a query does not read before the shuffle:
+    a report that reads times and station ids shuffles only those, in a hash
+    aggregate.
     """
     typed = type_documents(lines)
     if years is not None:
         typed = typed.where(in_years("starttime", years))
-    return typed.select(*TYPED_COLUMNS).distinct()
+    return typed.dropDuplicates(LINE_KEY).select(*TYPED_COLUMNS)
 
 
 def trips_masked(lines: DataFrame, role: str | None = "developer", years: Iterable[int] | None = None) -> DataFrame:
