@@ -161,7 +161,11 @@ def trips_typed(lines: DataFrame, years: Iterable[int] | None = None) -> DataFra
     typed = type_documents(lines)
     if years is not None:
         typed = typed.where(in_years("starttime", years))
-    return typed.dropDuplicates(LINE_KEY).select(*TYPED_COLUMNS)
+    # An explicit first-per-key aggregate rather than dropDuplicates(LINE_KEY):
+    # the same plan, but frames built on dropDuplicates with a subset fail
+    # later in exceptAll in this Spark version.
+    values = [c for c in TYPED_COLUMNS if c not in LINE_KEY]
+    return typed.groupBy(*LINE_KEY).agg(*[F.first(c).alias(c) for c in values]).select(*TYPED_COLUMNS)
 
 
 def trips_masked(lines: DataFrame, role: str | None = "developer", years: Iterable[int] | None = None) -> DataFrame:
