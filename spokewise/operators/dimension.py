@@ -25,15 +25,18 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``dim`` computed once, with a broadcast hint when its row count is proven small.
+def sized(dim: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, store: bool = True) -> DataFrame:
+    """``dim`` with a broadcast hint when its row count is proven small.
 
-    Without the stored copy the size check and the join would each compute
-    the dimension from its sources again.
+    With ``store`` the dimension is computed once into the checkpoint folder
+    first; without the stored copy the size check and the join would each
+    compute it from its sources again. Pass ``store=False`` for a dimension
+    that is cheap to recompute, such as a small table read as it is.
     """
-    checkpoint_root(dim.sparkSession)
-    kept = dim.checkpoint(eager=True)
-    return F.broadcast(kept) if row_count_at_most(kept, max_rows) else kept
+    if store:
+        checkpoint_root(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
+    return F.broadcast(dim) if row_count_at_most(dim, max_rows) else dim
 
 
 def join_dimension(

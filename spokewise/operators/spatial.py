@@ -56,5 +56,5 @@ def spatial_join(
         & (F.col("_py") == F.col("_cy"))
         & contains(geom, point_col)
     )
-    joined = located.join(sized(cells), cond, how)
+    joined = located.join(sized(cells, store=False), cond, how)
     return joined.drop("_px", "_py", "_cx", "_cy", "_box")

@@ -75,6 +75,7 @@ def station_neighborhoods(stations: DataFrame, nhoods: DataFrame) -> DataFrame:
 
 def build_stations(spatial: DataFrame) -> DataFrame:
     """The 10-column station dimension (point and polygon columns left out)."""
-    with_region = station_records(spatial).join(sized(region_records(spatial)), "region_id", "inner")
+    regions = sized(region_records(spatial), store=False)
+    with_region = station_records(spatial).join(regions, "region_id", "inner")
     matched = station_neighborhoods(with_region, neighborhood_records(spatial))
     return matched.select(*STATION_COLUMNS)
