@@ -87,6 +87,11 @@ def rider_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.rider_retention(trips_typed(T.trip_lines(spark, root)))
 
 
+def route_duration_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips far longer or shorter than usual for their route."""
+    return reports.route_duration_outliers(trips_typed(T.trip_lines(spark, root)))
+
+
 def preview_trips_job(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     return preview(trips_typed(T.trip_lines(spark, root)), n)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.columns import bucket, in_years, to_integer, truncate, week_day
 from spokewise.functions.geo import distance_m, point
+from spokewise.operators.dimension import sized
 
 # Borough label for stations outside every neighborhood.
 OUTSIDE_BOROUGH = "Not in NY"
@@ -245,3 +246,38 @@ def rider_retention(typed: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "active_month")
     )
+
+
+# Quartile sketch accuracy: groups with fewer trips than this get exact quartiles.
+QUARTILE_ACCURACY = 10_000
+# Trips further than this many interquartile ranges outside the quartiles are outliers.
+OUTLIER_IQRS = 3.0
+
+
+def route_duration_outliers(typed: DataFrame, iqrs: float = OUTLIER_IQRS) -> DataFrame:
+    """Trips whose minutes lie more than ``iqrs`` interquartile ranges outside their route's quartiles.
+
+    Quartiles per (start id, end id) route come from a mergeable quantile
+    sketch, so a route holding a large share of all trips is summarized on
+    the map side like any other. The route table is broadcast after its size
+    check to flag the trips, so the trips are not shuffled for it. Trips
+    without a duration or a station id are not judged.
+    """
+    route = ["start_station_id", "end_station_id"]
+    judged = typed.where(
+        F.col("duration").isNotNull() & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    )
+    quartiles = F.percentile_approx("duration", [0.25, 0.75], QUARTILE_ACCURACY)
+    stats = (
+        judged.groupBy(*route)
+        .agg(quartiles.alias("_q"), F.count(F.lit(1)).alias("route_trips"))
+        .select(*route, F.col("_q")[0].alias("route_q1"), F.col("_q")[1].alias("route_q3"), "route_trips")
+    )
+    flagged = judged.join(sized(stats), route, "inner")
+    spread = F.col("route_q3") - F.col("route_q1")
+    low, high = F.col("route_q1") - F.lit(iqrs) * spread, F.col("route_q3") + F.lit(iqrs) * spread
+    return (
+        flagged.where((F.col("duration") < low) | (F.col("duration") > high))
+        .select("source_file", "line_no", *route, "starttime", "duration", "route_q1", "route_q3", "route_trips")
+        .orderBy(*route, "starttime", "source_file", "line_no")
+    )
