@@ -282,6 +282,11 @@ def daily_trips_weather_job(spark: SparkSession, root: str, years: Sequence[int]
     return reports.daily_trips_weather(T.enriched(spark, root, years=years), T.weather(spark, root), years)
 
 
+def weather_effect_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily trips per start borough by temperature and rain band."""
+    return reports.weather_effect_by_borough(T.enriched(spark, root), T.weather(spark, root))
+
+
 # --- orphans ----------------------------------------------------------------------
 
 

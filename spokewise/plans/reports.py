@@ -281,3 +281,37 @@ def route_duration_outliers(typed: DataFrame, iqrs: float = OUTLIER_IQRS) -> Dat
         .select("source_file", "line_no", *route, "starttime", "duration", "route_q1", "route_q3", "route_trips")
         .orderBy(*route, "starttime", "source_file", "line_no")
     )
+
+
+# Precipitation bands of a day's mean rainfall in inches: none, up to a quarter inch, more.
+LIGHT_RAIN_IN = 0.25
+TEMPERATURE_BAND_C = 5
+
+
+def weather_effect_by_borough(enriched: DataFrame, weather: DataFrame) -> DataFrame:
+    """Mean trips per day for each start borough, by 5 °C temperature band and rain band.
+
+    Trips first shrink to one row per (day, borough), with a map-side
+    partial step; the day's weather (one row per day) is broadcast after its
+    size check. Only days with weather count, and a borough's day counts
+    when it has trips. ``precip_band`` is 'dry' (no rain), 'light' (under a
+    quarter inch) or 'heavy'; a band is NULL when its measure is.
+    """
+    per_day = enriched.groupBy(F.col("starttime").cast("date").alias("_day"), _borough("start")).agg(
+        F.count(F.lit(1)).alias("_trips")
+    )
+    rain = F.col("tot_precip_in")
+    w = weather.select(
+        F.col("observation_date").alias("_day"),
+        (F.floor(F.col("temp_avg_c") / TEMPERATURE_BAND_C) * TEMPERATURE_BAND_C).cast("long").alias("temp_band_c"),
+        F.when(rain == 0, "dry").when(rain < LIGHT_RAIN_IN, "light").when(rain.isNotNull(), "heavy").alias(
+            "precip_band"
+        ),
+    )
+    return (
+        per_day.join(sized(w), "_day", "inner")
+        .groupBy("borough", "temp_band_c", "precip_band")
+        .agg(F.count(F.lit(1)).alias("days"), F.sum("_trips").cast("long").alias("trips"))
+        .withColumn("trips_per_day", F.col("trips") / F.col("days"))
+        .orderBy(F.asc_nulls_last("borough"), F.asc_nulls_last("temp_band_c"), F.asc_nulls_last("precip_band"))
+    )
