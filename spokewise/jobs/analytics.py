@@ -119,8 +119,11 @@ def materialize_trips_by_day_job(spark: SparkSession, root: str, role: str = "de
 
 
 def masked_dev_copy_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the masked trips without the raw documents, as its own table."""
+    """Publish the masked trips without the raw documents, as its own table, and check the stored copy."""
+    from spokewise.plans.audit import require_masked
+
     copy = save_table(trips_masked(T.trip_lines(spark, root), role="developer"), run_folder(spark, "dev_copy"))
+    require_masked(copy)
     return copy.select(*TYPED_COLUMNS)
 
 
@@ -334,10 +337,10 @@ def delete_orphans_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def masking_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    from spokewise.plans.audit import audit_masks, require_clean
+    """Check the developer view of the trips shows no clear personal value; fail if it does."""
+    from spokewise.plans.audit import audit_view, require_clean
 
-    lines = T.trip_lines(spark, root)
-    result = audit_masks(trips_typed(lines), trips_masked(lines, role="developer"))
+    result = audit_view(trips_typed(T.trip_lines(spark, root)), role="developer")
     require_clean(result)
     return result
 

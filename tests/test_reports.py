@@ -29,3 +29,15 @@ def test_route_duration_outliers_brute_force(spark, data_root, folder):
     got = route_duration_outliers(trips_typed(T.trip_lines(spark, os.path.join(data_root, folder)))).collect()
     assert {(r.source_file, r.line_no, r.route_q1, r.route_q3, r.route_trips) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_require_masked_rejects_a_clear_value(spark):
+    from spokewise.plans.audit import require_masked
+
+    schema = "riderid long, rider_name string, dob date, gender string, payment_type string, payment_num string"
+    ok = spark.createDataFrame([(-999999, "**masked**", None, "**masked**", "**masked**", "**masked**")], schema)
+    require_masked(ok)
+    # Made-up rider values standing in for a leak.
+    leak = spark.createDataFrame([(-999999, "Ann Lee", None, "**masked**", "**masked**", "**masked**")], schema)
+    with pytest.raises(AssertionError, match="rider_name"):
+        require_masked(leak)
