@@ -11,6 +11,7 @@ from spokewise.plans.stations import build_stations
 from spokewise.plans.weather import daily_weather
 from spokewise.sources.feeds import flatten_feeds
 from spokewise.sources.tables import read_external, riders, weights
+from spokewise.workspace import checkpoint_root
 
 WEIGHT_TABLES = {
     "week": "weight_week",
@@ -30,7 +31,14 @@ def trip_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spatial(spark: SparkSession, root: str) -> DataFrame:
-    return flatten_feeds(table(spark, root, "geo_feeds"))
+    """The flattened feed objects, parsed once and stored in the checkpoint folder.
+
+    Regions, polygon cells and stations are each derived from this table by
+    separate jobs (their size checks); the stored copy keeps those jobs from
+    parsing the feed documents again.
+    """
+    checkpoint_root(spark)
+    return flatten_feeds(table(spark, root, "geo_feeds")).checkpoint(eager=True)
 
 
 def stations(spark: SparkSession, root: str) -> DataFrame:
