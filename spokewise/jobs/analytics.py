@@ -252,7 +252,13 @@ def station_hourly_profile_job(spark: SparkSession, root: str, station: str | No
 
 
 def distinct_years_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.years(T.enriched(spark, root))
+    """Start years of the enriched trips, for the year filter.
+
+    Enrichment only left-joins stations and weather to the typed trips, so
+    its start years are the typed trips' start years; reading those skips
+    building the dimensions.
+    """
+    return reports.years(trips_typed(T.trip_lines(spark, root)))
 
 
 def start_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
