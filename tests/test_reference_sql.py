@@ -1,6 +1,5 @@
 """Every query with reference SQL returns the same rows in Spark and in DuckDB."""
 
-import datetime as dt
 import decimal
 import glob
 import math
