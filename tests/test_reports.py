@@ -41,3 +41,24 @@ def test_require_masked_rejects_a_clear_value(spark):
     leak = spark.createDataFrame([(-999999, "Ann Lee", None, "**masked**", "**masked**", "**masked**")], schema)
     with pytest.raises(AssertionError, match="rider_name"):
         require_masked(leak)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_refresh_matches_the_single_reports(spark, data_root, folder):
+    from spokewise.jobs import analytics as A
+    from spokewise.jobs import pipeline as P
+
+    root = os.path.join(data_root, folder)
+    years = (2023,)
+    got = {r.report: r.num_rows for r in P.dashboard_refresh_job(spark, root, years=years).collect()}
+    want = {
+        "years": A.distinct_years_job(spark, root),
+        "total_trips": A.total_trips_for_years_job(spark, root, years),
+        "start_borough_counts": A.start_borough_counts_job(spark, root, years),
+        "end_borough_counts": A.end_borough_counts_job(spark, root, years),
+        "weekday_borough_counts": A.weekday_borough_counts_job(spark, root, years),
+        "hour_borough_counts": A.hour_borough_counts_job(spark, root, years),
+        "trips_vs_temperature": A.trips_vs_temperature_job(spark, root, years),
+        "popular_routes": A.popular_routes_job(spark, root, years),
+    }
+    assert got == {name: df.count() for name, df in want.items()}
