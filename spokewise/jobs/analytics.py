@@ -32,6 +32,8 @@ from spokewise.sources.sinks import materialize_by_day, save_table
 from spokewise.workspace import checkpoint_root, run_folder
 
 DEFAULT_SEED = 20240601
+# The trip columns the route, station, time and weather reports read.
+REPORT_COLUMNS = ["starttime", "duration", "start_station_id", "end_station_id"]
 
 
 # --- trips alone -----------------------------------------------------------------
@@ -46,31 +48,32 @@ def trips_masked_job(spark: SparkSession, root: str, role: str = "developer") ->
 
 
 def total_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.total_trips(trips_typed(T.trip_lines(spark, root)))
+    return reports.total_trips(trips_typed(T.trip_lines(spark, root), columns=[]))
 
 
 def routes_by_id_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,)) -> DataFrame:
-    return reports.routes_by_id(trips_typed(T.trip_lines(spark, root), years=years), years)
+    cols = ["starttime", "duration", "start_station_id", "end_station_id"]
+    return reports.routes_by_id(trips_typed(T.trip_lines(spark, root), years=years, columns=cols), years)
 
 
 def daily_timeline_job(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
-    return reports.timeline(trips_typed(T.trip_lines(spark, root)), grain)
+    return reports.timeline(trips_typed(T.trip_lines(spark, root), columns=["starttime"]), grain)
 
 
 def start_station_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.station_counts(trips_typed(T.trip_lines(spark, root)), "start")
+    return reports.station_counts(trips_typed(T.trip_lines(spark, root), columns=["start_station_id"]), "start")
 
 
 def end_station_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.station_counts(trips_typed(T.trip_lines(spark, root)), "end")
+    return reports.station_counts(trips_typed(T.trip_lines(spark, root), columns=["end_station_id"]), "end")
 
 
 def weekday_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekday_counts(trips_typed(T.trip_lines(spark, root)))
+    return reports.weekday_counts(trips_typed(T.trip_lines(spark, root), columns=["starttime"]))
 
 
 def hour_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.hour_counts(trips_typed(T.trip_lines(spark, root)))
+    return reports.hour_counts(trips_typed(T.trip_lines(spark, root), columns=["starttime"]))
 
 
 def sample_trips_job(spark: SparkSession, root: str, n: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -79,17 +82,19 @@ def sample_trips_job(spark: SparkSession, root: str, n: int = 1000, seed: int =
 
 def station_daily_flow_job(spark: SparkSession, root: str) -> DataFrame:
     """Bikes leaving and arriving per station and day, for rebalancing."""
-    return reports.station_daily_flow(trips_typed(T.trip_lines(spark, root)))
+    cols = ["starttime", "endtime", "start_station_id", "end_station_id"]
+    return reports.station_daily_flow(trips_typed(T.trip_lines(spark, root), columns=cols))
 
 
 def rider_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rider cohorts and the share of each cohort riding in later months."""
-    return reports.rider_retention(trips_typed(T.trip_lines(spark, root)))
+    return reports.rider_retention(trips_typed(T.trip_lines(spark, root), columns=["starttime", "riderid"]))
 
 
 def route_duration_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Trips far longer or shorter than usual for their route."""
-    return reports.route_duration_outliers(trips_typed(T.trip_lines(spark, root)))
+    cols = ["starttime", "duration", "start_station_id", "end_station_id"]
+    return reports.route_duration_outliers(trips_typed(T.trip_lines(spark, root), columns=cols))
 
 
 def preview_trips_job(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
@@ -231,7 +236,7 @@ def sample_enriched_trips_job(spark: SparkSession, root: str, n: int = 1000, see
 
 
 def popular_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,), top: int | None = None) -> DataFrame:
-    return reports.popular_routes(T.enriched(spark, root, years=years), years, top)
+    return reports.popular_routes(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, top)
 
 
 def top_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,)) -> DataFrame:
@@ -244,7 +249,7 @@ def station_hourly_profile_job(spark: SparkSession, root: str, station: str | No
     For the default, the trips are read once: the per-(station, hour) table is
     stored in the checkpoint folder, then ranked and filtered there.
     """
-    e = T.enriched(spark, root)
+    e = T.enriched(spark, root, columns=REPORT_COLUMNS)
     if station is not None:
         return reports.station_hourly(e, station)
     checkpoint_root(spark)
@@ -258,49 +263,51 @@ def distinct_years_job(spark: SparkSession, root: str) -> DataFrame:
     its start years are the typed trips' start years; reading those skips
     building the dimensions.
     """
-    return reports.years(trips_typed(T.trip_lines(spark, root)))
+    return reports.years(trips_typed(T.trip_lines(spark, root), columns=["starttime"]))
 
 
 def start_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.station_borough_counts(T.enriched(spark, root, years=years), "start", years)
+    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), "start", years)
 
 
 def end_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.station_borough_counts(T.enriched(spark, root, years=years), "end", years)
+    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), "end", years)
 
 
 def total_trips_for_years_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.total_trips(T.enriched(spark, root, years=years), years)
+    return reports.total_trips(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years)
 
 
 def weekday_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.weekday_counts(T.enriched(spark, root, years=years), years, by_borough=True)
+    return reports.weekday_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, by_borough=True)
 
 
 def hour_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.hour_counts(T.enriched(spark, root, years=years), years, by_borough=True)
+    return reports.hour_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, by_borough=True)
 
 
 def trips_vs_temperature_job(
     spark: SparkSession, root: str, years: Sequence[int] = (2023,), grain: str = "week"
 ) -> DataFrame:
-    return reports.trips_vs_temperature(T.enriched(spark, root, years=years), years, grain)
+    return reports.trips_vs_temperature(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, grain)
 
 
 def daily_trips_weather_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.daily_trips_weather(T.enriched(spark, root, years=years), T.weather(spark, root), years)
+    e = T.enriched(spark, root, years=years, columns=REPORT_COLUMNS)
+    return reports.daily_trips_weather(e, T.weather(spark, root), years)
 
 
 def weather_effect_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily trips per start borough by temperature and rain band."""
-    return reports.weather_effect_by_borough(T.enriched(spark, root), T.weather(spark, root))
+    e = T.enriched(spark, root, columns=REPORT_COLUMNS)
+    return reports.weather_effect_by_borough(e, T.weather(spark, root))
 
 
 # --- orphans ----------------------------------------------------------------------
 
 
 def orphan_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphans(T.enriched(spark, root))
+    return quality.orphans(T.enriched(spark, root, columns=REPORT_COLUMNS))
 
 
 def orphan_documents_job(spark: SparkSession, root: str) -> DataFrame:

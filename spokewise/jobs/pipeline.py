@@ -66,29 +66,31 @@ def weight_intervals_job(spark: SparkSession, root: str) -> DataFrame:
 # --- weight fitting ---------------------------------------------------------------
 
 
-def _typed(spark: SparkSession, root: str) -> DataFrame:
-    return trips_typed(T.trip_lines(spark, root))
+def _typed(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return trips_typed(T.trip_lines(spark, root), columns=columns)
 
 
 def fit_week_weights_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _typed(spark, root).select(bucket("starttime", "week").alias("wk"))
+    t = _typed(spark, root, ["starttime"]).select(bucket("starttime", "week").alias("wk"))
     return fit_weights(t, ["wk"])
 
 
 def fit_weekday_weights_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _typed(spark, root).select(days_after_monday("starttime").cast("long").alias("dow"))
+    t = _typed(spark, root, ["starttime"]).select(days_after_monday("starttime").cast("long").alias("dow"))
     return fit_weights(t, ["dow"])
 
 
 def fit_hour_weights_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _typed(spark, root).select(
+    t = _typed(spark, root, ["starttime"]).select(
         days_after_monday("starttime").cast("long").alias("dow"), F.hour("starttime").cast("long").alias("hod")
     )
     return fit_weights(t, ["hod"], by=["dow"])
 
 
 def fit_route_weights_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _typed(spark, root).select("start_station_id", "end_station_id", "duration")
+    t = _typed(spark, root, ["start_station_id", "end_station_id", "duration"]).select(
+        "start_station_id", "end_station_id", "duration"
+    )
     fitted = fit_weights(
         t, ["start_station_id", "end_station_id"], extra={"duration": round_to(F.avg("duration"), 1)}
     )
@@ -96,7 +98,7 @@ def fit_route_weights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_payment_weights_job(spark: SparkSession, root: str) -> DataFrame:
-    t = _typed(spark, root).select(F.col("payment").alias("payment_type"))
+    t = _typed(spark, root, ["payment"]).select(F.col("payment").alias("payment_type"))
     return fit_weights(t, ["payment_type"])
 
 

@@ -53,8 +53,16 @@ def weather(spark: SparkSession, root: str) -> DataFrame:
     return daily_weather(weather_history(spark, root))
 
 
-def enriched(spark: SparkSession, root: str, role: str = "analyst", years: Iterable[int] | None = None) -> DataFrame:
-    return enriched_trips(trip_lines(spark, root), stations(spark, root), weather(spark, root), role=role, years=years)
+def enriched(
+    spark: SparkSession,
+    root: str,
+    role: str = "analyst",
+    years: Iterable[int] | None = None,
+    columns: Iterable[str] | None = None,
+) -> DataFrame:
+    return enriched_trips(
+        trip_lines(spark, root), stations(spark, root), weather(spark, root), role=role, years=years, columns=columns
+    )
 
 
 def rider_table(spark: SparkSession, root: str) -> DataFrame:

@@ -55,14 +55,14 @@ def with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     for side in ("start", "end"):
         s = _side(dim, side)
         out = out.join(s, F.col(f"{side}_station_id") == F.col(f"_{side}_sid"), "left").drop(f"_{side}_sid")
-    return out.select(*STATIONS_VIEW_COLUMNS)
+    return out.select(*[c for c in STATIONS_VIEW_COLUMNS if c in out.columns])
 
 
 def with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Left-join the day's weather on the calendar date of the start time."""
     w = sized(weather.select(F.col("observation_date").alias("_wday"), *WEATHER_FIELDS))
     joined = trips.join(w, F.col("starttime").cast("date") == F.col("_wday"), "left")
-    return joined.select(*WEATHER_VIEW_COLUMNS)
+    return joined.select(*[c for c in WEATHER_VIEW_COLUMNS if c in joined.columns])
 
 
 def enriched_trips(
@@ -71,12 +71,19 @@ def enriched_trips(
     weather: DataFrame,
     role: str = "analyst",
     years: Iterable[int] | None = None,
+    columns: Iterable[str] | None = None,
 ) -> DataFrame:
     """Trips as ``role`` sees them, with stations and the day's weather.
 
     With ``years``, only trips starting in those years are typed and joined.
+    With ``columns``, only those trip columns are typed (the station ids and
+    start time are always kept for the joins), so only the document keys they
+    need are parsed; the station and weather columns are all there.
     """
-    return with_weather(with_stations(trips_masked(lines, role=role, years=years), stations), weather)
+    if columns is not None:
+        columns = list(dict.fromkeys([*columns, "starttime", "start_station_id", "end_station_id"]))
+    trips = trips_masked(lines, role=role, years=years, columns=columns)
+    return with_weather(with_stations(trips, stations), weather)
 
 
 def register_views(frames: dict[str, DataFrame]) -> None:

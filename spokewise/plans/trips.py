@@ -37,22 +37,58 @@ TYPED_COLUMNS = [
     "payment_num",
 ]
 
-# The keys of a trip document that typing reads, every value as text.
-TRIP_DOC_FIELDS = (
-    "STARTTIME string, ENDTIME string, START_STATION_ID string, END_STATION_ID string, "
-    "BIKE struct<BIKEID string, BIKE_TYPE string>, "
-    "RIDER struct<RIDERID string, FIRST_NAME string, LAST_NAME string, DOB string, GENDER string, "
-    "MEMBER_TYPE string, PAYMENT struct<TYPE string, CC_TYPE string, PHONE_TYPE string, PHONE_NUM string, "
-    "CC_NUM string>>"
-)
+# The document keys (dotted paths) each typed column is read from.
+SOURCE_KEYS = {
+    "starttime": ["STARTTIME"],
+    "endtime": ["ENDTIME"],
+    "duration": ["STARTTIME", "ENDTIME"],
+    "start_station_id": ["START_STATION_ID"],
+    "end_station_id": ["END_STATION_ID"],
+    "bikeid": ["BIKE.BIKEID"],
+    "bike_type": ["BIKE.BIKE_TYPE"],
+    "riderid": ["RIDER.RIDERID"],
+    "rider_name": ["RIDER.FIRST_NAME", "RIDER.LAST_NAME"],
+    "dob": ["RIDER.DOB"],
+    "gender": ["RIDER.GENDER"],
+    "member_type": ["RIDER.MEMBER_TYPE"],
+    "payment": ["RIDER.PAYMENT.TYPE"],
+    "payment_type": ["RIDER.PAYMENT.CC_TYPE", "RIDER.PAYMENT.PHONE_TYPE"],
+    "payment_num": ["RIDER.PAYMENT.PHONE_NUM", "RIDER.PAYMENT.CC_NUM"],
+}
+
+
+def doc_fields(paths: Iterable[str]) -> str:
+    """A DDL field list holding the dotted key ``paths`` as text, nested keys as structs."""
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        for part in path.split("."):
+            node = node.setdefault(part, {})
+
+    def ddl(node: dict) -> str:
+        return ", ".join(f"{k} struct<{ddl(v)}>" if v else f"{k} string" for k, v in node.items())
+
+    return ddl(tree)
+
+
+def fields_for(columns: Iterable[str]) -> str:
+    """The document fields that typing ``columns`` reads (STARTTIME at least)."""
+    return doc_fields(["STARTTIME"] + [k for c in columns for k in SOURCE_KEYS.get(c, [])])
+
+
+# Every key typing reads.
+TRIP_DOC_FIELDS = fields_for(SOURCE_KEYS)
 
 _STARTTIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def parse_documents(docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] = LINE_KEY) -> DataFrame:
-    """``keep`` plus ``_t``: the trip keys as text, NULL unless the document is one JSON object.
+def parse_documents(
+    docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] = LINE_KEY, fields: str = TRIP_DOC_FIELDS
+) -> DataFrame:
+    """``keep`` plus ``_t``: the trip keys in ``fields`` as text, NULL unless the document is one JSON object.
 
+    Only the keys in ``fields`` are read; the JSON reader skips the rest.
     The parse sits inside a one-element explode. The optimizer neither copies
     a generator's output expression into later projections nor pushes filters
     on it below the generator, so each document is parsed once however many
@@ -62,7 +98,7 @@ def parse_documents(docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] =
     parsed = docs.select(
         *keep,
         F.col(doc_col).alias("_doc"),
-        F.explode(F.array(object_candidates(doc_col, TRIP_DOC_FIELDS))).alias("_c"),
+        F.explode(F.array(object_candidates(doc_col, fields))).alias("_c"),
     )
     return parsed.select(*keep, object_of("_doc", "_c").alias("_t"))
 
@@ -114,42 +150,65 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_columns(t: Column | str) -> list[Column]:
-    """The typed trip fields cast from the parsed key texts ``t``."""
+def typed_columns(t: Column | str, columns: Iterable[str] | None = None) -> list[Column]:
+    """The typed trip fields (all, or ``columns`` in their usual order) cast from the key texts ``t``."""
     t = F.col(t) if isinstance(t, str) else t
-    start = t["STARTTIME"].try_cast("timestamp_ntz")
-    end = t["ENDTIME"].try_cast("timestamp_ntz")
-    rider, bike = t["RIDER"], t["BIKE"]
-    pay = rider["PAYMENT"]
-    return [
-        start.alias("starttime"),
-        end.alias("endtime"),
-        minutes_between(start, end).alias("duration"),
-        _integer(t["START_STATION_ID"]).alias("start_station_id"),
-        _integer(t["END_STATION_ID"]).alias("end_station_id"),
-        bike["BIKEID"].alias("bikeid"),
-        bike["BIKE_TYPE"].alias("bike_type"),
-        _integer(rider["RIDERID"]).alias("riderid"),
-        F.concat(rider["FIRST_NAME"], F.lit(" "), rider["LAST_NAME"]).alias("rider_name"),
-        F.try_to_date(rider["DOB"], "yyyy/MM/dd").alias("dob"),
-        rider["GENDER"].alias("gender"),
-        rider["MEMBER_TYPE"].alias("member_type"),
-        pay["TYPE"].alias("payment"),
-        F.coalesce(pay["CC_TYPE"], pay["PHONE_TYPE"]).alias("payment_type"),
-        F.coalesce(pay["PHONE_NUM"], pay["CC_NUM"]).alias("payment_num"),
-    ]
-
-
-def type_documents(docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] = LINE_KEY) -> DataFrame:
-    """Type every row whose document is one JSON object; other rows are dropped."""
+
+    def start() -> Column:
+        return t["STARTTIME"].try_cast("timestamp_ntz")
+
+    def end() -> Column:
+        return t["ENDTIME"].try_cast("timestamp_ntz")
+
+    def rider(key: str) -> Column:
+        return t["RIDER"][key]
+
+    def pay(key: str) -> Column:
+        return t["RIDER"]["PAYMENT"][key]
+
+    make = {
+        "starttime": start,
+        "endtime": end,
+        "duration": lambda: minutes_between(start(), end()),
+        "start_station_id": lambda: _integer(t["START_STATION_ID"]),
+        "end_station_id": lambda: _integer(t["END_STATION_ID"]),
+        "bikeid": lambda: t["BIKE"]["BIKEID"],
+        "bike_type": lambda: t["BIKE"]["BIKE_TYPE"],
+        "riderid": lambda: _integer(rider("RIDERID")),
+        "rider_name": lambda: F.concat(rider("FIRST_NAME"), F.lit(" "), rider("LAST_NAME")),
+        "dob": lambda: F.try_to_date(rider("DOB"), "yyyy/MM/dd"),
+        "gender": lambda: rider("GENDER"),
+        "member_type": lambda: rider("MEMBER_TYPE"),
+        "payment": lambda: pay("TYPE"),
+        "payment_type": lambda: F.coalesce(pay("CC_TYPE"), pay("PHONE_TYPE")),
+        "payment_num": lambda: F.coalesce(pay("PHONE_NUM"), pay("CC_NUM")),
+    }
+    wanted = set(make) if columns is None else set(columns)
+    return [fn().alias(name) for name, fn in make.items() if name in wanted]
+
+
+def type_documents(
+    docs: DataFrame, doc_col: str = "doc", keep: Iterable[str] = LINE_KEY, columns: Iterable[str] | None = None
+) -> DataFrame:
+    """Type every row whose document is one JSON object; other rows are dropped.
+
+    With ``columns``, only those typed columns are made and only the keys
+    they read are parsed.
+    """
     keep = list(keep)
-    parsed = parse_documents(docs, doc_col, keep).where(F.col("_t").isNotNull())
-    return parsed.select(*keep, *typed_columns("_t"))
+    fields = TRIP_DOC_FIELDS if columns is None else fields_for(columns)
+    parsed = parse_documents(docs, doc_col, keep, fields).where(F.col("_t").isNotNull())
+    return parsed.select(*keep, *typed_columns("_t", columns))
 
 
-def trips_typed(lines: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+def trips_typed(
+    lines: DataFrame, years: Iterable[int] | None = None, columns: Iterable[str] | None = None
+) -> DataFrame:
     """One typed row per distinct trip line whose document is one JSON object.
 
+    With ``columns``, the result holds the line key and only those typed
+    columns, and only the document keys they need are parsed.
+
     With ``years``, only trips starting in those calendar years are kept; the
     filter runs before the de-duplication shuffle, which then carries only
     the kept rows. Rows of one line are copies, so any one of them stands for
@@ -158,19 +217,26 @@ def trips_typed(lines: DataFrame, years: Iterable[int] | None = None) -> DataFra
     a report that reads times and station ids shuffles only those, in a hash
     aggregate.
     """
-    typed = type_documents(lines)
+    out = [c for c in TYPED_COLUMNS if c not in LINE_KEY and (columns is None or c in set(columns))]
+    typed = type_documents(lines, columns=None if columns is None else out + ["starttime"])
     if years is not None:
         typed = typed.where(in_years("starttime", years))
+    if not out:
+        return typed.select(*LINE_KEY).distinct()
     # An explicit first-per-key aggregate rather than dropDuplicates(LINE_KEY):
     # the same plan, but frames built on dropDuplicates with a subset fail
     # later in exceptAll in this Spark version.
-    values = [c for c in TYPED_COLUMNS if c not in LINE_KEY]
-    return typed.groupBy(*LINE_KEY).agg(*[F.first(c).alias(c) for c in values]).select(*TYPED_COLUMNS)
+    return typed.groupBy(*LINE_KEY).agg(*[F.first(c).alias(c) for c in out]).select(*LINE_KEY, *out)
 
 
-def trips_masked(lines: DataFrame, role: str | None = "developer", years: Iterable[int] | None = None) -> DataFrame:
+def trips_masked(
+    lines: DataFrame,
+    role: str | None = "developer",
+    years: Iterable[int] | None = None,
+    columns: Iterable[str] | None = None,
+) -> DataFrame:
     """The typed trips as ``role`` sees them (personal columns masked unless privileged)."""
-    return apply_masks(trips_typed(lines, years), role=role)
+    return apply_masks(trips_typed(lines, years, columns), role=role)
 
 
 def typed_loaded_trips(trips: DataFrame, role: str | None = None) -> DataFrame:
