@@ -320,7 +320,8 @@ def orphan_documents_job(spark: SparkSession, root: str) -> DataFrame:
     from spokewise.plans.trips import type_documents
 
     row = ["source_file", "line_no", "doc"]
-    trips = type_documents(T.trip_lines(spark, root), keep=row).select(*row, "start_station_id", "end_station_id")
+    ids = ["start_station_id", "end_station_id"]
+    trips = type_documents(T.trip_lines(spark, root), keep=row, columns=ids).select(*row, *ids)
     found = quality.touching_unknown(trips, quality.known_stations(T.stations(spark, root)))
     return stage.distinct_lines(found.select(*row))
 
@@ -341,7 +342,8 @@ def delete_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     enriched = with_weather(with_stations(typed_loaded_trips(loaded).drop("tripid"), stations), T.weather(spark, root))
     save_table(quality.orphans(enriched), f"{store}-orphan-count")
     row = ["tripid", "source_file", "line_no", "v"]
-    ids = type_documents(loaded, doc_col="v", keep=row).select(*row, "start_station_id", "end_station_id")
+    station_ids = ["start_station_id", "end_station_id"]
+    ids = type_documents(loaded, doc_col="v", keep=row, columns=station_ids).select(*row, *station_ids)
     cleaned = quality.between_known(ids, quality.known_stations(stations)).select(*row)
     return save_table(cleaned, f"{store}-cleaned")
 
