@@ -249,9 +249,14 @@ def station_hourly_profile_job(spark: SparkSession, root: str, station: str | No
     For the default, the trips are read once: the per-(station, hour) table is
     stored in the checkpoint folder, then ranked and filtered there.
     """
-    e = T.enriched(spark, root, columns=REPORT_COLUMNS)
     if station is not None:
+        # A name belongs to a few station ids; keeping only their trips before
+        # the de-duplication shuffle leaves the shuffle one station's trips.
+        ids = T.stations(spark, root).where(F.col("station_name") == station).select("station_id").distinct()
+        ids = [r["station_id"] for r in ids.collect()]
+        e = T.enriched(spark, root, columns=REPORT_COLUMNS, where=F.col("start_station_id").isin(ids))
         return reports.station_hourly(e, station)
+    e = T.enriched(spark, root, columns=REPORT_COLUMNS)
     checkpoint_root(spark)
     return reports.busiest_station_hourly(reports.station_hours(e).checkpoint(eager=True))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spokewise.plans.enrich import enriched_trips
 from spokewise.plans.stations import build_stations
@@ -59,9 +59,16 @@ def enriched(
     role: str = "analyst",
     years: Iterable[int] | None = None,
     columns: Iterable[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     return enriched_trips(
-        trip_lines(spark, root), stations(spark, root), weather(spark, root), role=role, years=years, columns=columns
+        trip_lines(spark, root),
+        stations(spark, root),
+        weather(spark, root),
+        role=role,
+        years=years,
+        columns=columns,
+        where=where,
     )
 
 

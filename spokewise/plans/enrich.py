@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.dimension import sized
@@ -72,17 +72,19 @@ def enriched_trips(
     role: str = "analyst",
     years: Iterable[int] | None = None,
     columns: Iterable[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Trips as ``role`` sees them, with stations and the day's weather.
 
     With ``years``, only trips starting in those years are typed and joined.
     With ``columns``, only those trip columns are typed (the station ids and
     start time are always kept for the joins), so only the document keys they
-    need are parsed; the station and weather columns are all there.
+    need are parsed; the station and weather columns are all there. ``where``
+    filters the typed trips before their de-duplication shuffle.
     """
     if columns is not None:
         columns = list(dict.fromkeys([*columns, "starttime", "start_station_id", "end_station_id"]))
-    trips = trips_masked(lines, role=role, years=years, columns=columns)
+    trips = trips_masked(lines, role=role, years=years, columns=columns, where=where)
     return with_weather(with_stations(trips, stations), weather)
 
 

@@ -202,12 +202,17 @@ def type_documents(
 
 
 def trips_typed(
-    lines: DataFrame, years: Iterable[int] | None = None, columns: Iterable[str] | None = None
+    lines: DataFrame,
+    years: Iterable[int] | None = None,
+    columns: Iterable[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """One typed row per distinct trip line whose document is one JSON object.
 
     With ``columns``, the result holds the line key and only those typed
-    columns, and only the document keys they need are parsed.
+    columns, and only the document keys they need are parsed. ``where`` is a
+    condition on typed columns (which must be among ``columns``) applied,
+    like the year filter, before the de-duplication shuffle.
 
     With ``years``, only trips starting in those calendar years are kept; the
     filter runs before the de-duplication shuffle, which then carries only
@@ -221,6 +226,8 @@ def trips_typed(
     typed = type_documents(lines, columns=None if columns is None else out + ["starttime"])
     if years is not None:
         typed = typed.where(in_years("starttime", years))
+    if where is not None:
+        typed = typed.where(where)
     if not out:
         return typed.select(*LINE_KEY).distinct()
     # An explicit first-per-key aggregate rather than dropDuplicates(LINE_KEY):
@@ -234,9 +241,10 @@ def trips_masked(
     role: str | None = "developer",
     years: Iterable[int] | None = None,
     columns: Iterable[str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """The typed trips as ``role`` sees them (personal columns masked unless privileged)."""
-    return apply_masks(trips_typed(lines, years, columns), role=role)
+    return apply_masks(trips_typed(lines, years, columns, where), role=role)
 
 
 def typed_loaded_trips(trips: DataFrame, role: str | None = None) -> DataFrame:

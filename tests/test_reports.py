@@ -62,3 +62,23 @@ def test_dashboard_refresh_matches_the_single_reports(spark, data_root, folder):
         "popular_routes": A.popular_routes_job(spark, root, years),
     }
     assert got == {name: df.count() for name, df in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_named_station_profile_equals_the_busiest_station_default(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    from spokewise.jobs import analytics as A
+
+    root = os.path.join(data_root, folder)
+    e = T.enriched(spark, root)
+    top = (
+        e.where(F.col("start_station").isNotNull())
+        .groupBy("start_station")
+        .count()
+        .orderBy(F.desc("count"), "start_station")
+        .first()["start_station"]
+    )
+    named = A.station_hourly_profile_job(spark, root, station=top)
+    default = A.station_hourly_profile_job(spark, root)
+    assert named.collect() == default.collect()
