@@ -146,10 +146,18 @@ class Vocabulary:
             for piece, own, slot in zip(new, raw, self.hash.slots(hashes_of(raw)).tolist(), strict=True):
                 self.known[piece] = (self.tokens[own],) if self.held[slot] == own else self.merge(own)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def split(self, texts: list[str | None]) -> list[list[str]]:
+        """The pre-tokens of each text, all of them encoded in ``known``."""
         split = regex.compile(self.pattern).findall
         pieces = [split(x) if x else [] for x in texts]
         self.learn(set().union(*pieces))
+        return pieces
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        return [sum(map(len, map(self.known.__getitem__, x))) for x in self.split(texts)]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        pieces = self.split(texts)
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, x)), np.int32) for x in pieces]
 
 
@@ -187,6 +195,21 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     return documents.mapInArrow(run, _adding(documents, ids, T.ArrayType(T.IntegerType())))
 
 
+def text_lengths(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", length: str = "n_tokens") -> DataFrame:
+    """``documents`` with the number of tokens of each whole text in place of the text; 0 for null and empty ones."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = T.StructType([f for f in documents.schema if f.name not in (text, length)]).add(length, T.LongType())
+
+    def run(batches):
+        for batch in batches:
+            for k in range(0, len(batch), SLICE):
+                part = batch.slice(k, SLICE)
+                counts = pa.array(shared.value.count(part[text].to_pylist()), pa.int64())
+                yield pa.RecordBatch.from_arrays([*(part[n] for n in schema.names[:-1]), counts], schema.names)
+
+    return documents.mapInArrow(run, schema)
+
+
 def decode_ids(frame: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``frame`` with the bytes that each array of token ids stands for; a null array gives none."""
     names = sorted(vocabulary.tokens, key=vocabulary.tokens.get)
