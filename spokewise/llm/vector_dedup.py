@@ -27,7 +27,7 @@ from spokewise.llm.components import connected_components
 from spokewise.llm.vectors import matrix, usable_vectors
 from spokewise.workspace import checkpoint_root
 
-SHARD_ROWS = 2_000
+SHARD_ROWS = 500
 SAMPLE = 20_000  # vectors from which centres are taken
 DEGREE = 16  # neighbours that a pruned list keeps
 BEAM = 48  # candidates that a search holds
