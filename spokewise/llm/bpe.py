@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -30,8 +31,14 @@ from spokewise.llm.words import mixed, word_hashes
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same splits for texts of ASCII characters and Latin letters alone, by the faster standard library.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+LATIN_TEXT = re.compile(rf"[\x00-\x7f{LATIN}]*")
+LATIN_PATTERN = re.compile(
+    rf" ?[{LATIN}]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^ \t-\r{LATIN}0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED = 400_000  # encoded pre-tokens that a task keeps
+REMEMBERED = 700_000  # encoded pre-tokens in each of a task's two generations
 SLICE = 256  # texts that are encoded together
 NEVER = 1 << 62
 
@@ -148,8 +155,9 @@ class Vocabulary:
 
     def split(self, texts: list[str | None]) -> list[list[str]]:
         """The pre-tokens of each text, all of them encoded in ``known``."""
-        split = regex.compile(self.pattern).findall
-        pieces = [split(x) if x else [] for x in texts]
+        any_text = regex.compile(self.pattern).findall
+        latin = LATIN_PATTERN.findall if self.pattern == PATTERN else any_text
+        pieces = [(latin if LATIN_TEXT.fullmatch(x) else any_text)(x) if x else [] for x in texts]
         self.learn(set().union(*pieces))
         return pieces
 

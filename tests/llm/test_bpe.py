@@ -44,6 +44,12 @@ def test_equals_the_library(vocabulary, library, text):
     assert vocabulary.encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
+@settings(max_examples=600, deadline=None)
+@given(text=st.text("aZéÖɏ×÷09 '\t\n\r\x0b\x0c\x1c\x1f\x7f_-.srevmltd", max_size=40))
+def test_latin_texts_equal_the_library(vocabulary, library, text):
+    assert vocabulary.encode([text])[0].tolist() == library.encode_ordinary(text)
+
+
 def test_round_trip_in_spark(spark, vocabulary, library):
     df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     coded = bpe.encode_texts(df, vocabulary)
