@@ -32,6 +32,8 @@ def field(v: Column | str, path: str, dtype: str, lenient: bool = True) -> Colum
     return fn(_col(v), path, dtype)
 
 
+# Without these the reader also takes 'single quotes', NaN and Infinity, which JSON does not have.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -46,7 +48,7 @@ def object_candidates(doc: Column | str, fields: str) -> Column:
     not fit a struct field gives NULL for that field alone; a repeated key keeps
     its last value.
     """
-    return F.from_json(F.concat(F.lit("["), _col(doc), F.lit(",{}]")), f"array<struct<{fields}>>")
+    return F.from_json(F.concat(F.lit("["), _col(doc), F.lit(",{}]")), f"array<struct<{fields}>>", STRICT_JSON)
 
 
 def object_of(doc: Column | str, candidates: Column | str) -> Column:
@@ -122,12 +124,13 @@ def format_timestamp(ts: Column | str) -> Column:
 
 
 def format_date(d: Column | str, sep: str = "/") -> Column:
-    """Text ``yyyy/MM/dd`` (or another separator) of a date."""
+    """Text ``yyyy/MM/dd`` (or another separator) of a date; NULL for a NULL date."""
     d = _col(d)
-    return F.concat_ws(
-        sep,
+    return F.concat(
         F.lpad(F.year(d).cast("string"), 4, "0"),
+        F.lit(sep),
         F.lpad(F.month(d).cast("string"), 2, "0"),
+        F.lit(sep),
         F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
     )
 

@@ -97,6 +97,17 @@ def route_duration_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.route_duration_outliers(trips_typed(T.trip_lines(spark, root), columns=cols))
 
 
+def bike_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, ride minutes and idle minutes per bike and day."""
+    columns = ["starttime", "endtime", "duration", "bikeid"]
+    return reports.bike_usage(trips_typed(T.trip_lines(spark, root), columns=columns))
+
+
+def member_type_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each member type's trips spread over hours and weekdays."""
+    return reports.member_type_profiles(trips_typed(T.trip_lines(spark, root), columns=["starttime", "member_type"]))
+
+
 def preview_trips_job(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     return preview(trips_typed(T.trip_lines(spark, root)), n)
 
@@ -236,7 +247,7 @@ def sample_enriched_trips_job(spark: SparkSession, root: str, n: int = 1000, see
 
 
 def popular_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,), top: int | None = None) -> DataFrame:
-    return reports.popular_routes(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, top)
+    return reports.popular_routes(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years, top)
 
 
 def top_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,)) -> DataFrame:
@@ -254,9 +265,9 @@ def station_hourly_profile_job(spark: SparkSession, root: str, station: str | No
         # the de-duplication shuffle leaves the shuffle one station's trips.
         ids = T.stations(spark, root).where(F.col("station_name") == station).select("station_id").distinct()
         ids = [r["station_id"] for r in ids.collect()]
-        e = T.enriched(spark, root, columns=REPORT_COLUMNS, where=F.col("start_station_id").isin(ids))
+        e = T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False, where=F.col("start_station_id").isin(ids))
         return reports.station_hourly(e, station)
-    e = T.enriched(spark, root, columns=REPORT_COLUMNS)
+    e = T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False)
     checkpoint_root(spark)
     return reports.busiest_station_hourly(reports.station_hours(e).checkpoint(eager=True))
 
@@ -272,23 +283,23 @@ def distinct_years_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), "start", years)
+    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), "start", years)
 
 
 def end_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), "end", years)
+    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), "end", years)
 
 
 def total_trips_for_years_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.total_trips(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years)
+    return reports.total_trips(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years)
 
 
 def weekday_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.weekday_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, by_borough=True)
+    return reports.weekday_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years, by_borough=True)
 
 
 def hour_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.hour_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, by_borough=True)
+    return reports.hour_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years, by_borough=True)
 
 
 def trips_vs_temperature_job(
@@ -304,7 +315,7 @@ def daily_trips_weather_job(spark: SparkSession, root: str, years: Sequence[int]
 
 def weather_effect_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
     """Mean daily trips per start borough by temperature and rain band."""
-    e = T.enriched(spark, root, columns=REPORT_COLUMNS)
+    e = T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False)
     return reports.weather_effect_by_borough(e, T.weather(spark, root))
 
 
@@ -312,7 +323,7 @@ def weather_effect_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphans(T.enriched(spark, root, columns=REPORT_COLUMNS))
+    return quality.orphans(T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False))
 
 
 def orphan_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Load, weight, generator and refresh jobs: each takes (spark, tables folder).
 
-The generator makes 500 draws per distinct rider by default, the ratio of
-its reference size (50 million trips over 100,000 riders), so the work
-grows with the rider table.
+``generate_draws_job`` makes ``DEFAULT_DRAWS`` rows unless told otherwise. The
+jobs that build trips from draws make 500 per distinct rider by default, the
+same ratio for 100,000 riders, so their work grows with the rider table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from spokewise.sources.stage import read_stage_lines
 from spokewise.workspace import run_folder
 
 DRAWS_PER_RIDER = 500
+DEFAULT_DRAWS = 50_000_000
 DEFAULT_SEED = 20240601
 FIRST_YEAR = 2021
 
@@ -111,7 +112,7 @@ def _draws(spark: SparkSession, root: str, n: int | None, seed: int) -> DataFram
     return S.draws(spark, n if n is not None else DRAWS_PER_RIDER * count, seed, count)
 
 
-def generate_draws_job(spark: SparkSession, root: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_draws_job(spark: SparkSession, root: str, n: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED) -> DataFrame:
     return _draws(spark, root, n, seed)
 
 
@@ -133,9 +134,8 @@ def export_trip_documents_job(
 ) -> DataFrame:
     """Trim future trips, nest them and write gzip JSON lines per start month."""
     trips = S.trim_future(_synthesized(spark, root, n, seed), as_of)
-    docs = S.to_documents(trips).join(trips.select("row_id", "starttime"), "row_id")
     path = run_folder(spark, "export")
-    write_documents(docs, path)
+    write_documents(S.to_documents(save_table(trips, run_folder(spark, "trips_full")), keep=["starttime"]), path)
     return export_summary(spark, path)
 
 
@@ -153,7 +153,7 @@ def reset_full_job(
     generated = save_table(S.synthesize(draws, weights, riders), run_folder(spark, "trips_full"))
     trimmed = S.trim_future(generated, as_of)
     export = run_folder(spark, "export")
-    write_documents(S.to_documents(trimmed).join(trimmed.select("row_id", "starttime"), "row_id"), export)
+    write_documents(S.to_documents(trimmed, keep=["starttime"]), export)
     store = run_folder(spark, "trips")
     loaded = load_new_files(spark, read_stage_lines(spark, export), store, prefix="")
     typed = typed_loaded_trips(loaded)

@@ -60,11 +60,12 @@ def enriched(
     years: Iterable[int] | None = None,
     columns: Iterable[str] | None = None,
     where: Column | None = None,
+    with_weather: bool = True,
 ) -> DataFrame:
     return enriched_trips(
         trip_lines(spark, root),
         stations(spark, root),
-        weather(spark, root),
+        weather(spark, root) if with_weather else None,
         role=role,
         years=years,
         columns=columns,

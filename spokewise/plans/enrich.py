@@ -68,7 +68,7 @@ def with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def enriched_trips(
     lines: DataFrame,
     stations: DataFrame,
-    weather: DataFrame,
+    weather: DataFrame | None,
     role: str = "analyst",
     years: Iterable[int] | None = None,
     columns: Iterable[str] | None = None,
@@ -80,12 +80,14 @@ def enriched_trips(
     With ``columns``, only those trip columns are typed (the station ids and
     start time are always kept for the joins), so only the document keys they
     need are parsed; the station and weather columns are all there. ``where``
-    filters the typed trips before their de-duplication shuffle.
+    filters the typed trips before their de-duplication shuffle. Without
+    ``weather`` there are no weather columns.
     """
     if columns is not None:
         columns = list(dict.fromkeys([*columns, "starttime", "start_station_id", "end_station_id"]))
     trips = trips_masked(lines, role=role, years=years, columns=columns, where=where)
-    return with_weather(with_stations(trips, stations), weather)
+    placed = with_stations(trips, stations)
+    return placed if weather is None else with_weather(placed, weather)
 
 
 def register_views(frames: dict[str, DataFrame]) -> None:

@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.columns import bucket, in_years, to_integer, truncate, week_day
+from spokewise.functions.columns import bucket, in_years, minutes_between, to_integer, truncate, week_day
 from spokewise.functions.geo import distance_m, point
 from spokewise.operators.dimension import sized
+from spokewise.workspace import checkpoint_root
 
 # Borough label for stations outside every neighborhood.
 OUTSIDE_BOROUGH = "Not in NY"
@@ -248,8 +249,45 @@ def rider_retention(typed: DataFrame) -> DataFrame:
     )
 
 
-# Quartile sketch accuracy: groups with fewer trips than this get exact quartiles.
-QUARTILE_ACCURACY = 10_000
+def bike_usage(typed: DataFrame) -> DataFrame:
+    """Per bike and day: trips, ride minutes, and idle minutes since the bike's last ride.
+
+    A bike is idle from the latest end of its earlier rides to its next start;
+    the gap counts on the day of that start. A trip without an end, or with one
+    before its start, ends when it starts. Trips that start together are summed
+    first, so the window over a bike's rides orders distinct times.
+    """
+    end = F.greatest("starttime", F.coalesce("endtime", "starttime"))
+    starts = (
+        typed.where(F.col("bikeid").isNotNull() & F.col("starttime").isNotNull())
+        .groupBy("bikeid", "starttime")
+        .agg(F.max(end).alias("_end"), F.count(F.lit(1)).alias("_trips"), F.sum("duration").alias("_minutes"))
+    )
+    before = Window.partitionBy("bikeid").orderBy("starttime").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.col("_free")
+    idle = F.when(F.col("starttime") > free, minutes_between(free, "starttime")).otherwise(0)
+    return (
+        starts.withColumn("_free", F.max("_end").over(before))
+        .groupBy("bikeid", F.col("starttime").cast("date").alias("trip_date"))
+        .agg(
+            F.sum("_trips").alias("num_trips"),
+            F.coalesce(F.sum("_minutes"), F.lit(0)).cast("long").alias("ride_minutes"),
+            F.sum(idle).cast("long").alias("idle_minutes"),
+        )
+    )
+
+
+def member_type_profiles(typed: DataFrame) -> DataFrame:
+    """Trips and their share per member type, by hour of day and by day of week (Sunday 0)."""
+    hours = typed.where(F.col("starttime").isNotNull()).groupBy(
+        "member_type", F.hour("starttime").alias("hour"), (F.dayofweek("starttime") - 1).alias("weekday")
+    )
+    each = F.array(*[F.struct(F.lit(name).alias("profile"), F.col(name).alias("bucket")) for name in ("hour", "weekday")])
+    counts = hours.count().select("member_type", F.inline(each), "count").groupBy("member_type", "profile", "bucket")
+    total = F.sum("num_trips").over(Window.partitionBy("member_type", "profile"))
+    return counts.agg(F.sum("count").alias("num_trips")).withColumn("share", F.col("num_trips") / total)
+
+
 # Trips further than this many interquartile ranges outside the quartiles are outliers.
 OUTLIER_IQRS = 3.0
 
@@ -257,9 +295,9 @@ OUTLIER_IQRS = 3.0
 def route_duration_outliers(typed: DataFrame, iqrs: float = OUTLIER_IQRS) -> DataFrame:
     """Trips whose minutes lie more than ``iqrs`` interquartile ranges outside their route's quartiles.
 
-    Quartiles per (start id, end id) route come from a mergeable quantile
-    sketch, so a route holding a large share of all trips is summarized on
-    the map side like any other. The route table is broadcast after its size
+    Quartiles per (start id, end id) route are exact: trips first shrink to
+    counts per route and whole minute, with a map-side partial step, so a route
+    holding a large share of all trips is summed like any other. The route table is broadcast after its size
     check to flag the trips, so the trips are not shuffled for it. Trips
     without a duration or a station id are not judged.
     """
@@ -267,11 +305,13 @@ def route_duration_outliers(typed: DataFrame, iqrs: float = OUTLIER_IQRS) -> Dat
     judged = typed.where(
         F.col("duration").isNotNull() & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     )
-    quartiles = F.percentile_approx("duration", [0.25, 0.75], QUARTILE_ACCURACY)
-    stats = (
-        judged.groupBy(*route)
-        .agg(quartiles.alias("_q"), F.count(F.lit(1)).alias("route_trips"))
-        .select(*route, F.col("_q")[0].alias("route_q1"), F.col("_q")[1].alias("route_q3"), "route_trips")
+    own = Window.partitionBy(*route)
+    upto = own.orderBy("duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = judged.groupBy(*route, "duration").agg(F.count(F.lit(1)).alias("_n"))
+    reached = counts.withColumn("_upto", F.sum("_n").over(upto)).withColumn("_all", F.sum("_n").over(own))
+    quartile = lambda quarters: F.min(F.when(F.col("_upto") * 4 >= F.col("_all") * quarters, F.col("duration")))
+    stats = reached.groupBy(*route).agg(
+        quartile(1).alias("route_q1"), quartile(3).alias("route_q3"), F.sum("_n").alias("route_trips")
     )
     flagged = judged.join(sized(stats), route, "inner")
     spread = F.col("route_q3") - F.col("route_q1")
@@ -292,14 +332,17 @@ def weather_effect_by_borough(enriched: DataFrame, weather: DataFrame) -> DataFr
     """Mean trips per day for each start borough, by 5 °C temperature band and rain band.
 
     Trips first shrink to one row per (day, borough), with a map-side
-    partial step; the day's weather (one row per day) is broadcast after its
-    size check. Only days with weather count, and a borough's day counts
-    when it has trips. ``precip_band`` is 'dry' (no rain), 'light' (under a
+    partial step. The mean is over all days of the band with weather, from the
+    first to the last day with a trip, whether or not the borough had trips on
+    them; ``days`` is their number. ``precip_band`` is 'dry' (no rain), 'light' (under a
     quarter inch) or 'heavy'; a band is NULL when its measure is.
     """
     per_day = enriched.groupBy(F.col("starttime").cast("date").alias("_day"), _borough("start")).agg(
         F.count(F.lit(1)).alias("_trips")
     )
+    checkpoint_root(enriched.sparkSession)
+    per_day = per_day.checkpoint()
+    first, last = per_day.agg(F.min("_day"), F.max("_day")).first()
     rain = F.col("tot_precip_in")
     w = weather.select(
         F.col("observation_date").alias("_day"),
@@ -307,11 +350,13 @@ def weather_effect_by_borough(enriched: DataFrame, weather: DataFrame) -> DataFr
         F.when(rain == 0, "dry").when(rain < LIGHT_RAIN_IN, "light").when(rain.isNotNull(), "heavy").alias(
             "precip_band"
         ),
-    )
+    ).where(F.col("_day").between(F.lit(first), F.lit(last)))
+    w = sized(w)
+    days = w.groupBy(F.struct("temp_band_c", "precip_band").alias("_band")).agg(F.count(F.lit(1)).alias("days"))
+    trips = per_day.join(w, "_day").groupBy("borough", "temp_band_c", "precip_band").agg(F.sum("_trips").cast("long").alias("trips"))
     return (
-        per_day.join(sized(w), "_day", "inner")
-        .groupBy("borough", "temp_band_c", "precip_band")
-        .agg(F.count(F.lit(1)).alias("days"), F.sum("_trips").cast("long").alias("trips"))
+        trips.join(F.broadcast(days), F.struct("temp_band_c", "precip_band") == F.col("_band"))
+        .select("borough", "temp_band_c", "precip_band", "days", "trips")
         .withColumn("trips_per_day", F.col("trips") / F.col("days"))
         .orderBy(F.asc_nulls_last("borough"), F.asc_nulls_last("temp_band_c"), F.asc_nulls_last("precip_band"))
     )

@@ -69,7 +69,7 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
     )
 
 
-_DOB_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
+_DOB_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-](0[0-9]|1[0-8])[0-5][0-9]$"
 
 
 def riders(raw: DataFrame) -> DataFrame:
