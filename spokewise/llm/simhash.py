@@ -28,6 +28,7 @@ from spokewise.llm.words import lower_ascii, text_bytes, word_spans
 from spokewise.operators.dimension import sized
 from spokewise.workspace import checkpoint_root
 
+TEXTS = 500  # texts that are fingerprinted together
 SLICE = 1 << 16  # shingles whose bits are counted at a time
 PART = 10_000  # fingerprints under one key that are compared in one go
 GROUP_ROWS = 500_000  # keys that a task takes at a time
@@ -72,8 +73,10 @@ def fingerprints(documents: DataFrame, shingle: int = 3, doc_id: str = "doc_id",
 
     def run(batches):
         for batch in batches:
-            prints = fingerprints_of(batch["text"], shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints)], ["doc_id", "fingerprint"])
+            for k in range(0, len(batch), TEXTS):
+                part = batch.slice(k, TEXTS)
+                prints = fingerprints_of(part["text"], shingle).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(prints)], ["doc_id", "fingerprint"])
 
     return source.mapInArrow(run, "doc_id long, fingerprint long")
 
