@@ -1,66 +1 @@
-"""Native Column helpers: JSON paths, time, numbers, temperature, geography, masks."""
-
-from spokewise.functions.columns import (
-    add,
-    bucket,
-    days_after_monday,
-    field,
-    format_date,
-    format_timestamp,
-    in_years,
-    minutes_between,
-    is_one_object,
-    object_candidates,
-    object_of,
-    round_to,
-    to_integer,
-    truncate,
-    week_day,
-)
-from spokewise.functions.geo import bounding_box, contains, distance_m, point, polygons
-from spokewise.functions.masking import (
-    MASKED_INTEGER,
-    MASKED_STRING,
-    PRIVILEGED_ROLES,
-    TRIP_POLICIES,
-    apply_masks,
-    mask_date,
-    mask_integer,
-    mask_string,
-)
-from spokewise.functions.temperature import f_to_c, k_to_c, k_to_f, register_sql_functions
-
-__all__ = [
-    "MASKED_INTEGER",
-    "MASKED_STRING",
-    "PRIVILEGED_ROLES",
-    "TRIP_POLICIES",
-    "add",
-    "apply_masks",
-    "bounding_box",
-    "bucket",
-    "contains",
-    "days_after_monday",
-    "distance_m",
-    "f_to_c",
-    "field",
-    "format_date",
-    "format_timestamp",
-    "in_years",
-    "k_to_c",
-    "k_to_f",
-    "mask_date",
-    "mask_integer",
-    "mask_string",
-    "minutes_between",
-    "is_one_object",
-    "object_candidates",
-    "object_of",
-    "point",
-    "polygons",
-    "register_sql_functions",
-    "round_to",
-    "to_integer",
-    "truncate",
-    "week_day",
-]
+"""Column helpers: JSON, time, numbers, temperature, geography and masks."""

@@ -29,21 +29,21 @@ def k_to_f(k: Column | str) -> Column:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Make the conversions callable from SQL (usable inside aggregates)."""
+    """Make ``degFtoC``, ``degKtoC`` and ``degKtoF`` callable from SQL (usable inside aggregates)."""
     trunc2 = (
         "CAST(CASE WHEN CAST({x} AS DECIMAL(38,9)) >= 0 "
         "THEN floor(CAST({x} AS DECIMAL(38,9)), 2) "
         "ELSE ceil(CAST({x} AS DECIMAL(38,9)), 2) END AS DOUBLE)"
     )
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION deg_f_to_c(f DOUBLE) RETURNS DOUBLE RETURN "
+        "CREATE OR REPLACE TEMPORARY FUNCTION degFtoC(f DOUBLE) RETURNS DOUBLE RETURN "
         + trunc2.format(x="(f - 32) * 5 / 9")
     )
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION deg_k_to_c(k DOUBLE) RETURNS DOUBLE RETURN "
+        "CREATE OR REPLACE TEMPORARY FUNCTION degKtoC(k DOUBLE) RETURNS DOUBLE RETURN "
         f"k - {KELVIN_OFFSET}"
     )
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION deg_k_to_f(k DOUBLE) RETURNS DOUBLE RETURN "
+        "CREATE OR REPLACE TEMPORARY FUNCTION degKtoF(k DOUBLE) RETURNS DOUBLE RETURN "
         + trunc2.format(x=f"(k - {KELVIN_OFFSET}) * 9 / 5 + 32")
     )

@@ -13,19 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.temperature import register_sql_functions
 from spokewise.jobs import tables as T
 from spokewise.operators import quality
-from spokewise.operators.sampling import preview, sample_rows
+from spokewise.operators.sampling import TOPK_MAX, sample_rows
 from spokewise.plans import reports
 from spokewise.plans.activity import latest_event, recent_tagged_activity
-from spokewise.plans.enrich import with_stations, with_weather
+from spokewise.plans.availability import station_availability
+from spokewise.plans.enrich import register_views, with_stations, with_weather
+from spokewise.plans.files import audit_files
 from spokewise.plans.stations import (
     neighborhood_records,
     region_records,
     station_neighborhoods,
     station_records,
 )
-from spokewise.plans.trips import TYPED_COLUMNS, trips_masked, trips_typed, validate_lines
+from spokewise.plans.trips import TYPED_COLUMNS, trips_masked, trips_typed
 from spokewise.plans.weather import coverage, temperature_conversions
 from spokewise.sources import stage
 from spokewise.sources.sinks import materialize_by_day, save_table
@@ -109,7 +112,14 @@ def member_type_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_trips_job(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
-    return preview(trips_typed(T.trip_lines(spark, root)), n)
+    """Any n typed trips, typed from a slice of the lines if that holds enough of them."""
+    lines = T.trip_lines(spark, root)
+    if n <= TOPK_MAX:
+        checkpoint_root(spark)
+        some = trips_typed(lines.limit(10 * n)).limit(n).checkpoint()
+        if some.count() == n:
+            return some
+    return trips_typed(lines).limit(n)
 
 
 def trim_future_job(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -154,6 +164,26 @@ def stage_stats_job(spark: SparkSession, root: str, prefix: str = "trips/json/")
     return stage.file_stats(stage.list_files(T.table(spark, root, "trip_files"), prefix))
 
 
+def audit_trip_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every file, audit the delivered ones, and store the trips without re-sent copies beside the loaded ones.
+
+    The loaded table stays whole: it is the record of which files were taken.
+    """
+    from spokewise.sources.loading import load_new_files
+
+    store, lines = run_folder(spark, "audited_trips"), T.trip_lines(spark, root)
+    loaded = load_new_files(spark, lines, store)
+    audit = save_table(audit_files(T.table(spark, root, "trip_files"), lines), f"{store}-audit")
+    copies = audit.where(F.col("copy_of").isNotNull()).select(F.col("path").alias("source_file"))
+    save_table(loaded.join(copies, "source_file", "left_anti").select(*loaded.columns), f"{store}-originals")
+    return audit
+
+
+def station_availability_job(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes without bikes and without free docks per station and day, to find shortages."""
+    return station_availability(T.table(spark, root, "station_status"))
+
+
 def stage_peek_job(spark: SparkSession, root: str, prefix: str = "trips/json/2020/") -> DataFrame:
     return stage.peek(T.trip_lines(spark, root), prefix)
 
@@ -231,6 +261,25 @@ def trips_stations_weather_job(spark: SparkSession, root: str, role: str = "anal
     return view
 
 
+def sql_views_job(spark: SparkSession, root: str, role: str = "analyst") -> DataFrame:
+    """Name the trip, weather and enriched views and the temperature functions for SQL; counts the rows of each view.
+
+    ``trips_vw``, ``trips_stations_vw`` and ``trips_stations_weather_vw`` show
+    the trips as ``role`` sees them, ``weather_vw`` the city's daily weather.
+    """
+    trips, weather = trips_masked(T.trip_lines(spark, root), role=role), T.weather(spark, root)
+    placed = with_stations(trips, T.stations(spark, root))
+    views = {
+        "trips_vw": trips,
+        "weather_vw": weather,
+        "trips_stations_vw": placed,
+        "trips_stations_weather_vw": with_weather(placed, weather),
+    }
+    register_views(views)
+    register_sql_functions(spark)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view_name, count(*) AS num_rows FROM {v}" for v in views))
+
+
 def enriched_trips_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Create or replace the enriched table for dashboards: year folders, files clustered by start day."""
     table = materialize_by_day(T.enriched(spark, root), run_folder(spark, "enriched"))
@@ -371,14 +420,12 @@ def masking_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Check the developer view of the trips shows no clear personal value; fail if it does."""
     from spokewise.plans.audit import audit_view, require_clean
 
-    result = audit_view(trips_typed(T.trip_lines(spark, root)), role="developer")
+    checkpoint_root(spark)
+    result = audit_view(trips_typed(T.trip_lines(spark, root)), role="developer").checkpoint()
     require_clean(result)
     return result
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["validate_lines"]
-
-
 # --- event log --------------------------------------------------------------------
 
 

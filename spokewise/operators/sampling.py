@@ -84,8 +84,3 @@ def sample_rows(
         if width == 1 or rest.limit(topk_max + 1).count() <= topk_max:
             last = rest.orderBy(*order).limit(need)
             return scored.where(taken).unionByName(last).drop("_score")
-
-
-def preview(df: DataFrame, n: int) -> DataFrame:
-    """Any n rows for a first look."""
-    return df.limit(int(n))

@@ -217,10 +217,9 @@ def trips_typed(
     With ``years``, only trips starting in those calendar years are kept; the
     filter runs before the de-duplication shuffle, which then carries only
     the kept rows. Rows of one line are copies, so any one of them stands for
-    the line. De-duplicating on the line key (rather than on whole rows) lets
-    the optimizer drop every column a query does not read before the shuffle:
-    a report that reads times and station ids shuffles only those, in a hash
-    aggregate.
+    the line. With all columns, whole rows are compared, in a hash aggregate.
+    With chosen ones, the line key alone is, so the optimizer can drop those a
+    query does not read before the shuffle.
     """
     out = [c for c in TYPED_COLUMNS if c not in LINE_KEY and (columns is None or c in set(columns))]
     typed = type_documents(lines, columns=None if columns is None else out + ["starttime"])
@@ -228,8 +227,8 @@ def trips_typed(
         typed = typed.where(in_years("starttime", years))
     if where is not None:
         typed = typed.where(where)
-    if not out:
-        return typed.select(*LINE_KEY).distinct()
+    if columns is None or not out:
+        return typed.select(*LINE_KEY, *out).distinct()
     # An explicit first-per-key aggregate rather than dropDuplicates(LINE_KEY):
     # the same plan, but frames built on dropDuplicates with a subset fail
     # later in exceptAll in this Spark version.
