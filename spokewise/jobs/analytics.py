@@ -2,7 +2,9 @@
 
 Parameters default to the values the dashboards use; pass others as keyword
 arguments. Jobs that store a table write it under a fresh folder of the
-session's checkpoint dir and return it as read back.
+session's checkpoint dir and return it as read back. Reports on enriched trips
+take the table of ``enriched_trips_table_job`` as ``stored``, and then read only
+the chosen years of it instead of the raw trip lines.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from spokewise.plans import reports
 from spokewise.plans.activity import latest_event, recent_tagged_activity
 from spokewise.plans.availability import station_availability
 from spokewise.plans.enrich import register_views, with_stations, with_weather
+from spokewise.plans.erasure import erase_from_documents
 from spokewise.plans.files import audit_files
 from spokewise.plans.stations import (
     neighborhood_records,
@@ -153,6 +156,15 @@ def masked_dev_copy_job(spark: SparkSession, root: str) -> DataFrame:
     return copy.select(*TYPED_COLUMNS)
 
 
+def erase_riders_job(spark: SparkSession, root: str, rider_ids: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Write the trip documents and the rider table anew without the given riders' personal data; the typed trips after it."""
+    folder = run_folder(spark, "erased")
+    docs = save_table(erase_from_documents(T.trip_lines(spark, root), rider_ids), f"{folder}/trip_docs")
+    others = T.table(spark, root, "riders").where(~F.col("riderid").isin([int(x) for x in rider_ids]))
+    save_table(others, f"{folder}/riders")
+    return trips_typed(docs)
+
+
 # --- stage ----------------------------------------------------------------------
 
 
@@ -288,22 +300,22 @@ def enriched_trips_table_job(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*WEATHER_VIEW_COLUMNS, "start_date", F.col("year").cast("int").alias("year"))
 
 
-def sample_enriched_trips_job(spark: SparkSession, root: str, n: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
-    e = T.enriched(spark, root)
+def sample_enriched_trips_job(spark: SparkSession, root: str, n: int = 1000, seed: int = DEFAULT_SEED, stored: DataFrame | None = None) -> DataFrame:
+    e = T.enriched(spark, root, stored=stored)
     # Overlapping neighborhoods repeat a trip line, so the row key adds both matched names.
     key = ["source_file", "line_no", "start_nhood", "end_nhood"]
     return sample_rows(e, n, seed, key)
 
 
-def popular_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,), top: int | None = None) -> DataFrame:
-    return reports.popular_routes(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years, top)
+def popular_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,), top: int | None = None, stored: DataFrame | None = None) -> DataFrame:
+    return reports.popular_routes(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS, with_weather=False), years, top)
 
 
-def top_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,)) -> DataFrame:
-    return popular_routes_job(spark, root, years, top=20)
+def top_routes_job(spark: SparkSession, root: str, years: Sequence[int] = (2020,), stored: DataFrame | None = None) -> DataFrame:
+    return popular_routes_job(spark, root, years, top=20, stored=stored)
 
 
-def station_hourly_profile_job(spark: SparkSession, root: str, station: str | None = None) -> DataFrame:
+def station_hourly_profile_job(spark: SparkSession, root: str, station: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Hourly profile of one start station; by default the busiest start station name.
 
     For the default, the trips are read once: the per-(station, hour) table is
@@ -314,9 +326,9 @@ def station_hourly_profile_job(spark: SparkSession, root: str, station: str | No
         # the de-duplication shuffle leaves the shuffle one station's trips.
         ids = T.stations(spark, root).where(F.col("station_name") == station).select("station_id").distinct()
         ids = [r["station_id"] for r in ids.collect()]
-        e = T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False, where=F.col("start_station_id").isin(ids))
+        e = T.enriched(spark, root, stored=stored, columns=REPORT_COLUMNS, with_weather=False, where=F.col("start_station_id").isin(ids))
         return reports.station_hourly(e, station)
-    e = T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False)
+    e = T.enriched(spark, root, stored=stored, columns=REPORT_COLUMNS, with_weather=False)
     checkpoint_root(spark)
     return reports.busiest_station_hourly(reports.station_hours(e).checkpoint(eager=True))
 
@@ -331,48 +343,48 @@ def distinct_years_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.years(trips_typed(T.trip_lines(spark, root), columns=["starttime"]))
 
 
-def start_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), "start", years)
+def start_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,), stored: DataFrame | None = None) -> DataFrame:
+    return reports.station_borough_counts(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS, with_weather=False), "start", years)
 
 
-def end_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.station_borough_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), "end", years)
+def end_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,), stored: DataFrame | None = None) -> DataFrame:
+    return reports.station_borough_counts(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS, with_weather=False), "end", years)
 
 
-def total_trips_for_years_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.total_trips(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years)
+def total_trips_for_years_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,), stored: DataFrame | None = None) -> DataFrame:
+    return reports.total_trips(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS, with_weather=False), years)
 
 
-def weekday_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.weekday_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years, by_borough=True)
+def weekday_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,), stored: DataFrame | None = None) -> DataFrame:
+    return reports.weekday_counts(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS, with_weather=False), years, by_borough=True)
 
 
-def hour_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    return reports.hour_counts(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS, with_weather=False), years, by_borough=True)
+def hour_borough_counts_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,), stored: DataFrame | None = None) -> DataFrame:
+    return reports.hour_counts(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS, with_weather=False), years, by_borough=True)
 
 
 def trips_vs_temperature_job(
-    spark: SparkSession, root: str, years: Sequence[int] = (2023,), grain: str = "week"
+    spark: SparkSession, root: str, years: Sequence[int] = (2023,), grain: str = "week", stored: DataFrame | None = None
 ) -> DataFrame:
-    return reports.trips_vs_temperature(T.enriched(spark, root, years=years, columns=REPORT_COLUMNS), years, grain)
+    return reports.trips_vs_temperature(T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS), years, grain)
 
 
-def daily_trips_weather_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,)) -> DataFrame:
-    e = T.enriched(spark, root, years=years, columns=REPORT_COLUMNS)
+def daily_trips_weather_job(spark: SparkSession, root: str, years: Sequence[int] = (2023,), stored: DataFrame | None = None) -> DataFrame:
+    e = T.enriched(spark, root, stored=stored, years=years, columns=REPORT_COLUMNS)
     return reports.daily_trips_weather(e, T.weather(spark, root), years)
 
 
-def weather_effect_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
+def weather_effect_by_borough_job(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
     """Mean daily trips per start borough by temperature and rain band."""
-    e = T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False)
+    e = T.enriched(spark, root, stored=stored, columns=REPORT_COLUMNS, with_weather=False)
     return reports.weather_effect_by_borough(e, T.weather(spark, root))
 
 
 # --- orphans ----------------------------------------------------------------------
 
 
-def orphan_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphans(T.enriched(spark, root, columns=REPORT_COLUMNS, with_weather=False))
+def orphan_count_job(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
+    return quality.orphans(T.enriched(spark, root, stored=stored, columns=REPORT_COLUMNS, with_weather=False))
 
 
 def orphan_documents_job(spark: SparkSession, root: str) -> DataFrame:

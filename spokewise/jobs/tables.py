@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.plans.enrich import enriched_trips
 from spokewise.plans.stations import build_stations
@@ -61,7 +62,12 @@ def enriched(
     columns: Iterable[str] | None = None,
     where: Column | None = None,
     with_weather: bool = True,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
+    """The enriched trips, from the raw lines or from a ``stored`` table of them, of which only the chosen years are read."""
+    if stored is not None:
+        chosen = stored if years is None else stored.where(F.col("year").isin([int(y) for y in years]))
+        return chosen if where is None else chosen.where(where)
     return enriched_trips(
         trip_lines(spark, root),
         stations(spark, root),
