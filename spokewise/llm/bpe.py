@@ -144,10 +144,10 @@ class Vocabulary:
         """Encode pre-tokens that are not remembered yet; those unused for long are forgotten."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        new = pieces - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((x, self.older[x]) for x in again)
-        new = list(new - again)
+        # Looked up one by one: a set operation with a dictionary's keys would walk through all that is remembered.
+        missing = [x for x in pieces if x not in self.known]
+        self.known.update((x, self.older[x]) for x in missing if x in self.older)
+        new = [x for x in missing if x not in self.known]
         if new:
             raw = [x.encode() for x in new]
             for piece, own, slot in zip(new, raw, self.hash.slots(hashes_of(raw)).tolist(), strict=True):
