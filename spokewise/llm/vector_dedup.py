@@ -5,10 +5,12 @@ its few nearest centres. A shard links its vectors in a flat graph whose
 neighbour lists are pruned so that every direction keeps one near neighbour.
 The lists of a vector from all its shards are united, so a search in one shard
 also follows what the others found. A greedy search from the medoid then leads
-to every vector's surroundings; whatever lies within the threshold is expanded
-further until nothing new is in range.
+to every vector's surroundings and links the vectors in range into groups. A
+search holds a fixed number of candidates, so a dense clump can hide what else
+is in range; groups of a shard that are near enough to hold such a pair are
+therefore compared exactly. No two vectors in range stay apart within a shard.
 
-What the searches find only has to connect near-duplicates. Each connected set
+What the shards find only has to connect near-duplicates. Each connected set
 is then compared exactly, in blocks, which counts every link and yields no
 pairs. Recall is audited on a fixed sample against all vectors; if it is too
 low, the search runs again with more overlap.
@@ -146,8 +148,53 @@ def neighbour_lists(shard: pa.Table) -> pa.Table:
     return pa.table({"vec_id": ids[row], "neighbour": ids[graph.lists[row, place]]})
 
 
+def groups(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` places the smallest place that the links between ``a`` and ``b`` reach."""
+    least = np.arange(count)
+    while (apart := least[a] != least[b]).any():
+        a, b = a[apart], b[apart]
+        one, other = least[a], least[b]
+        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
+def bridges(vectors: np.ndarray, group: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links within the threshold between groups, at least one for any two groups that have some.
+
+    Each group lies in a ball around its mean; only groups whose balls are near
+    enough to each other are compared.
+    """
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    members = np.split(order, starts[1:])
+    sizes = np.diff(starts, append=len(order))
+    means = np.add.reduceat(vectors[order], starts) / sizes[:, None]
+    radius = np.maximum.reduceat(np.sqrt(((vectors[order] - np.repeat(means, sizes, axis=0)) ** 2).sum(1)), starts)
+    reach, squares = np.sqrt(max(0, 2 - 2 * threshold)) + 1e-6, (means**2).sum(1)
+    near, far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in range(len(members)):
+        gaps = squares[k + 1 :] + squares[k] - 2 * means[k + 1 :] @ means[k]
+        close = k + 1 + np.flatnonzero(gaps <= (radius[k + 1 :] + radius[k] + reach) ** 2)
+        if not len(close):
+            continue
+        others = np.concatenate([members[x] for x in close])
+        for at in range(0, sizes[k], 500):
+            own = members[k][at : at + 500]
+            scores = vectors[own] @ vectors[others].T
+            best = scores.argmax(0)
+            found = scores[best, np.arange(len(others))] >= threshold
+            near.append(own[best[found]])
+            far.append(others[found])
+    return np.concatenate(near), np.concatenate(far)
+
+
 def in_range(threshold: float):
-    """Search a shard, with the united lists of all shards, for vectors within the threshold."""
+    """Connect all vectors of a shard that are within the threshold: each with the first of its group.
+
+    The search follows the united lists of all shards.
+    """
 
     def run(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -168,9 +215,13 @@ def in_range(threshold: float):
             row, place = np.nonzero(found >= 0)
             other = found[row, place]
             close = np.einsum("ed,ed->e", vectors[rows[row]], vectors[other]) >= threshold
-            near.append(ids[rows[row[close]]])
-            far.append(ids[other[close]])
-        return pa.table({"a": np.concatenate(near), "b": np.concatenate(far)})
+            near.append(rows[row[close]])
+            far.append(other[close])
+        near, far = np.concatenate(near), np.concatenate(far)
+        more = bridges(vectors, groups(len(ids), near, far), threshold)
+        first = groups(len(ids), np.concatenate([near, more[0]]), np.concatenate([far, more[1]]))
+        linked = np.flatnonzero(first != np.arange(len(ids)))
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
     return run
 
@@ -208,7 +259,7 @@ def centres_of(classes: DataFrame) -> dict[int, np.ndarray]:
 
 
 def connecting_links(classes: DataFrame, threshold: float, overlap: int) -> DataFrame:
-    """Pairs within the threshold that the shards' searches find."""
+    """Links that connect what is within the threshold in any shard."""
     centres = centres_of(classes)
 
     def deal(batches):

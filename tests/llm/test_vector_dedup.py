@@ -44,6 +44,20 @@ def test_equals_brute_force(spark, monkeypatch, shard_rows):
     assert np.mean([got[i] == want[i] for i in want]) > 0.99
 
 
+def test_clumps_larger_than_the_beam_are_joined(spark):
+    rng = np.random.default_rng(8)
+    size, count = 64, 2 * vector_dedup.BEAM + 4
+    first, apart, elsewhere = np.linalg.qr(rng.standard_normal((size, 3)))[0].T
+    second = 0.95 * first + (1 - 0.95**2) ** 0.5 * apart
+    noise = lambda: rng.standard_normal(size) * 0.03 / size**0.5
+    rows = [(c + noise()).tolist() for c in (first, second, elsewhere, elsewhere) for _ in range(count)]
+    rows = [(i, v, 0) for i, v in enumerate(rows)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    assert got == brute_force(rows)
+    assert got[0] == (2 * count - 1, 0) and got[count][1] == 0
+
+
 def test_odd_rows(spark):
     v = [1.0, 2.0, 3.0]
     rows = [(1, v, 0), (2, v, None), (3, None, 0), (4, [0.0] * 3, 0), (5, [1.0, float("nan"), 1.0], 0), (6, [1.0], 0), (7, [2e300, 4e300, 6e300], 0), (None, v, 0)]
