@@ -12,12 +12,18 @@ therefore compared exactly. No two vectors in range stay apart within a shard.
 
 What the shards find only has to connect near-duplicates. Each connected set
 is then compared exactly, in blocks, which counts every link and yields no
-pairs. Recall is audited on a fixed sample against all vectors; if it is too
-low, the search runs again with more overlap.
+pairs.
+
+Only vectors that share no shard can be missed. Every large label therefore gets
+as much overlap as made-up partners at the threshold need to meet the vectors
+they were made from. Then its recall is audited on a sample of its vectors
+against all others; where it is too low, all vectors of the label are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +33,7 @@ from pyspark.sql import types as T
 
 from spokewise.llm.components import connected_components
 from spokewise.llm.vectors import matrix, usable_vectors
+from spokewise.llm.words import mixed
 from spokewise.workspace import checkpoint_root
 
 SHARD_ROWS = 500
@@ -34,8 +41,10 @@ SAMPLE = 20_000  # vectors from which centres are taken
 DEGREE = 16  # neighbours that a pruned list keeps
 BEAM = 48  # candidates that a search holds
 SPREAD = 1.2  # how much nearer to a kept neighbour a candidate must be to be pruned
-AUDITED = 200  # vectors whose links are checked against all others
-RECALL = 0.95
+OVERLAPS = (2, 3, 4, 6, 8, 12, 16)  # shards for each vector; beyond these all vectors of a label are compared
+MEETING = 0.995  # of the partners at the threshold that must share a shard with their vector
+AUDITED = 1_000  # vectors of each large label whose links are checked against all others
+RECALL = 0.98  # mean share of its links that an audited vector must have
 BLOCK_ROWS = 2_000
 
 
@@ -250,28 +259,73 @@ def count_links(threshold: float):
     return run
 
 
-def centres_of(classes: DataFrame) -> dict[int, np.ndarray]:
-    """Centres for each label that one shard can't hold, from a fixed sample of all such labels."""
+def meeting(vectors: np.ndarray, centres: int, threshold: float) -> int | None:
+    """The least overlap at which vectors share a shard with nearly all partners at the threshold; None if none does.
+
+    The centres are the first of the vectors. Each partner lies in the direction
+    of another vector, as real ones do; a vector's own centre doesn't count.
+    """
+    own, centres = vectors[:AUDITED], vectors[:centres]
+    across = np.roll(vectors, 1, axis=0)[: len(own)]
+    across = across - (across * own).sum(1, keepdims=True) * own
+    length = np.sqrt((across**2).sum(1, keepdims=True))
+    partners = threshold * own + max(0, 1 - threshold**2) ** 0.5 * across / np.maximum(length, 1e-12)
+    near = []
+    for side in (own, partners):
+        scores = side @ centres.T
+        np.fill_diagonal(scores, -np.inf)
+        near.append(np.argsort(-scores, axis=1)[:, : OVERLAPS[-1]])
+    for overlap in OVERLAPS:
+        if (near[0][:, :overlap, None] == near[1][:, None, :overlap]).any((1, 2)).mean() >= MEETING:
+            return overlap
+    return None
+
+
+def by_centres(centres: np.ndarray, overlap: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Deals vectors to the shards of their nearest centres."""
+    return lambda ids, vectors: np.argsort(-(vectors @ centres.T), axis=1)[:, :overlap]
+
+
+def by_pairs(parts: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Deals vectors so that any two share a shard: one for every two parts."""
+
+    def shards(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        own, other = (mixed(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)[:, None], np.arange(parts)
+        return np.minimum(own, other) * parts + np.maximum(own, other)
+
+    return shards
+
+
+def dealers_of(classes: DataFrame, threshold: float, exact: bool) -> dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """How to deal the vectors of each label that one shard can't hold; centres come from a fixed sample of all such labels."""
     sizes = classes.groupBy("label").count().where(F.col("count") > SHARD_ROWS)
+    if exact:
+        return {label: by_pairs(1 + count // BLOCK_ROWS) for label, count in sizes.collect()}
     rows = classes.join(sizes, "label").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("label", "count", "vector").toArrow()
     vectors, labels, counts = unit(matrix(rows["vector"])), rows["label"].to_numpy(), rows["count"].to_numpy()
-    return {int(x): vectors[labels == x][: 1 + int(counts[labels == x][0]) // (SHARD_ROWS // 2)] for x in np.unique(labels)}
+    dealers = {}
+    for label in np.unique(labels):
+        own, count = vectors[labels == label], int(counts[labels == label][0])
+        centres = 1 + count // (SHARD_ROWS // 2)
+        overlap = meeting(own, centres, threshold)
+        dealers[int(label)] = by_centres(own[:centres], overlap) if overlap else by_pairs(1 + count // BLOCK_ROWS)
+    return dealers
 
 
-def connecting_links(classes: DataFrame, threshold: float, overlap: int) -> DataFrame:
+def connecting_links(classes: DataFrame, threshold: float, exact: bool) -> DataFrame:
     """Links that connect what is within the threshold in any shard."""
-    centres = centres_of(classes)
+    dealers = dealers_of(classes, threshold, exact)
 
     def deal(batches):
         for batch in batches:
-            vectors, labels = unit(matrix(batch["vector"])), batch["label"].to_numpy()
-            rows, shards = [np.flatnonzero(~np.isin(labels, list(centres)))], []
-            shards.append(np.zeros(len(rows[0]), np.int64))
-            for label, own in centres.items():
+            ids, vectors, labels = batch["vec_id"].to_numpy(), unit(matrix(batch["vector"])), batch["label"].to_numpy()
+            rows = [np.flatnonzero(~np.isin(labels, list(dealers)))]
+            shards = [np.zeros(len(rows[0]), np.int64)]
+            for label in np.intersect1d(labels, list(dealers)):
                 at = np.flatnonzero(labels == label)
-                near = np.argsort(-(vectors[at] @ own.T), axis=1)[:, :overlap] if len(at) else np.zeros((0, 1), np.int64)
-                rows.append(np.repeat(at, near.shape[1]))
-                shards.append(near.reshape(-1))
+                own = dealers[int(label)](ids[at], vectors[at])
+                rows.append(np.repeat(at, own.shape[1]))
+                shards.append(own.reshape(-1))
             dealt = batch.take(pa.array(np.concatenate(rows)))
             yield pa.RecordBatch.from_arrays([*dealt.columns, pa.array(np.concatenate(shards))], [*dealt.schema.names, "shard"])
 
@@ -282,9 +336,9 @@ def connecting_links(classes: DataFrame, threshold: float, overlap: int) -> Data
     return dealt.join(together, "vec_id", "left").groupBy("label", "shard").applyInArrow(in_range(threshold), "a long, b long")
 
 
-def linked_classes(classes: DataFrame, threshold: float, overlap: int) -> DataFrame:
+def linked_classes(classes: DataFrame, threshold: float, exact: bool = False) -> DataFrame:
     """``vec_id``, ``component`` and exact ``links`` of every class that the searches link to another."""
-    members = connected_components(connecting_links(classes, threshold, overlap)).withColumnRenamed("node", "vec_id").checkpoint()
+    members = connected_components(connecting_links(classes, threshold, exact)).withColumnRenamed("node", "vec_id").checkpoint()
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
     placed = members.join(sizes, "component").join(classes, "vec_id").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
     meeting = F.transform(
@@ -297,19 +351,30 @@ def linked_classes(classes: DataFrame, threshold: float, overlap: int) -> DataFr
     return members.join(links, "vec_id").checkpoint()
 
 
-def audited_recall(classes: DataFrame, linked: DataFrame, threshold: float) -> float:
-    """The share of all links of a fixed sample of vectors that was found; 1 if they have none."""
-    sample = classes.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(AUDITED).join(linked, "vec_id", "left").toArrow()
-    own, labels, found = unit(matrix(sample["vector"])), sample["label"].to_numpy(), pc.sum(sample["links"]).as_py() or 0
+def missed_labels(classes: DataFrame, linked: DataFrame, threshold: float) -> list[int]:
+    """Labels beyond one shard where sampled vectors have, on average, too small a share of their links."""
+    sizes = classes.groupBy("label").count().where(F.col("count") > SHARD_ROWS)
+    drawn = classes.join(sizes, "label").where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("count")) < AUDITED)
+    sample = drawn.join(linked, "vec_id", "left").select("label", "vector", "copies", "links").toArrow()
+    own, labels = unit(matrix(sample["vector"])), sample["label"].to_numpy()
+    places = {int(x): np.flatnonzero(labels == x) for x in np.unique(labels)}
 
     def run(batches):
+        links = np.zeros(len(own), np.int64)
         for batch in batches:
-            close = (unit(matrix(batch["vector"])) @ own.T >= threshold) & (batch["label"].to_numpy()[:, None] == labels)
-            yield pa.RecordBatch.from_arrays([pa.array([int((close.sum(1) * batch["copies"].to_numpy()).sum())])], ["links"])
+            vectors, copies, here = unit(matrix(batch["vector"])), batch["copies"].to_numpy(), batch["label"].to_numpy()
+            for label in np.intersect1d(here, list(places)):
+                at, asked = np.flatnonzero(here == label), places[int(label)]
+                links[asked] += copies[at] @ (vectors[at] @ own[asked].T >= threshold)
+        some = np.flatnonzero(links)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(links[some])], ["place", "links"])
 
-    every = classes.mapInArrow(run, "links long").agg(F.sum("links")).first()[0] if len(own) else 0
-    every = (every or 0) - (pc.sum(sample["copies"]).as_py() or 0)
-    return found / every if every else 1.0
+    counted = classes.mapInArrow(run, "place long, links long").groupBy("place").agg(F.sum("links").alias("links")).toArrow()
+    every = np.zeros(len(own), np.int64)
+    every[counted["place"].to_numpy()] = counted["links"].to_numpy()
+    every -= sample["copies"].to_numpy()
+    share = pc.fill_null(sample["links"], 0).to_numpy() / np.maximum(every, 1)
+    return [x for x, at in places.items() if (own_links := every[at] > 0).any() and share[at][own_links].mean() < RECALL]
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -331,11 +396,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id:
     sound = usable_vectors(rows.where("label IS NOT NULL"), "vector")
     copies = sound.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     classes = copies.select("label", F.col("first_id").alias("vec_id"), "vector", "copies")
-    overlap = 2
-    linked = linked_classes(classes, threshold, overlap)
-    while audited_recall(classes, linked, threshold) < RECALL and overlap < 16:
-        overlap *= 2
-        linked = linked_classes(classes, threshold, overlap)
+    linked = linked_classes(classes, threshold)
+    if missed := missed_labels(classes, linked, threshold):
+        again = classes.where(F.col("label").isin(missed))
+        linked = linked.join(again, "vec_id", "left_anti").union(linked_classes(again, threshold, exact=True))
     known = copies.join(linked.withColumnRenamed("vec_id", "first_id"), "first_id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")
     )

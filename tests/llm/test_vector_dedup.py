@@ -58,6 +58,25 @@ def test_clumps_larger_than_the_beam_are_joined(spark):
     assert got[0] == (2 * count - 1, 0) and got[count][1] == 0
 
 
+def test_isolated_pairs_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 20)
+    rng = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v)
+    rows = [unit(rng.standard_normal(64)) for _ in range(400)]
+    rows += [unit(0.94 * v + (1 - 0.94**2) ** 0.5 * unit(w - (w @ v) * v)) for v, w in zip(rows, rng.standard_normal((400, 64)), strict=True)]
+    rows += [rows[0] + rng.standard_normal(64) * 0.005 for _ in range(300)]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(rows)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    want = brute_force(rows)
+    assert np.mean([got[i] == want[i] for i in range(1, 400)]) > 0.98
+    monkeypatch.setattr(vector_dedup, "OVERLAPS", (1,))
+    monkeypatch.setattr(vector_dedup, "MEETING", 0)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 300)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    assert got == want
+
+
 def test_odd_rows(spark):
     v = [1.0, 2.0, 3.0]
     rows = [(1, v, 0), (2, v, None), (3, None, 0), (4, [0.0] * 3, 0), (5, [1.0, float("nan"), 1.0], 0), (6, [1.0], 0), (7, [2e300, 4e300, 6e300], 0), (None, v, 0)]
