@@ -5,18 +5,20 @@ context with the word's own share:
 
     P(w | v) = (1 - a(v)) * count(v w) / count(v) + a(v) * (count(w) + 0.5) / (N + 0.5 * (V + 1))
 
-``a(v)`` is how often the context goes on with a word that is new to it within
-a block of documents, so contexts that say little about the next word give way
+``a(v)`` is how often the context goes on with a word that is new to it in the
+whole corpus, so contexts that say little about the next word give way
 to the word's share. For every context the probabilities sum to 1 over all
 words and one unseen word.
 
 Neither the counts nor the model fit one machine for a large corpus, so they
 never meet in one place. Blocks of documents first ask the shards that own
 their distinct words for counts, then the shards that own their distinct pairs
-for probabilities. A pair shard gathers the counts of its contexts from all
+for the pairs' shares and the number of different next words of each context.
+A pair shard gathers the counts of its contexts from all
 blocks in a trie: sorted contexts, monotone pointers to their next words, the
 next words relative to their context, and 16-bit log-probabilities. Contexts
-too frequent for one shard are dealt over several by their next word.
+too frequent for one shard are dealt over several by their next word; a block
+asks all of these and adds up their numbers of next words.
 """
 
 from __future__ import annotations
@@ -77,7 +79,7 @@ class Block:
         return (keys // size).astype(np.int64), (keys % size).astype(np.int64), learned, where
 
 
-def asked(step: int, block: int, cuts: list, keys: np.ndarray, nexts: np.ndarray | None, counts: np.ndarray, weights: np.ndarray) -> pa.Table:
+def asked(step: int, block: int, cuts: list, keys: np.ndarray, nexts: np.ndarray | None, counts: np.ndarray, weights: np.ndarray | None) -> pa.Table:
     part = lambda values: pa.array([pack(values[a:b]) if values is not None else None for _, a, b in cuts], pa.binary())
     return pa.table(
         {
@@ -87,7 +89,7 @@ def asked(step: int, block: int, cuts: list, keys: np.ndarray, nexts: np.ndarray
             "keys": part(keys),
             "nexts": part(nexts),
             "counts": part(counts.astype(np.uint32)),
-            "weights": part(weights.astype(np.uint32)),
+            "weights": part(weights),
         }
     )
 
@@ -96,12 +98,13 @@ def joined(table: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *(unpack(x, dtype) for x in table[column].to_pylist() if x is not None)])
 
 
-def replied(table: pa.Table, sizes: list[int], ids: np.ndarray | None, counts: np.ndarray, fresh: np.ndarray | None, tokens: int = 0, words: int = 0) -> pa.Table:
+def replied(table: pa.Table, sizes: list[int], ids: np.ndarray | None, counts: np.ndarray, fresh: list[np.ndarray] | None, tokens: int = 0, words: int = 0) -> pa.Table:
     cuts = np.concatenate([[0], np.cumsum(sizes)])
     part = lambda values: pa.array([pack(values[a:b]) if values is not None else None for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
     once = lambda value: pa.array([value, *[0] * (len(sizes) - 1)], pa.int64())  # a shard's totals stand on one of its rows
     out = table.select(["step", "shard", "block"])
-    for name, column in (("ids", part(ids)), ("counts", part(counts)), ("fresh", part(fresh)), ("tokens", once(tokens)), ("words", once(words))):
+    new = pa.array([pack(x) for x in fresh] if fresh is not None else [None] * len(sizes), pa.binary())
+    for name, column in (("ids", part(ids)), ("counts", part(counts)), ("fresh", new), ("tokens", once(tokens)), ("words", once(words))):
         out = out.append_column(name, column)
     return out
 
@@ -112,11 +115,10 @@ def count_words(shards: int):
     def count(table: pa.Table) -> pa.Table:
         parts = [unpack(x, np.uint64) for x in table["keys"].to_pylist()]
         words, where = np.unique(np.concatenate(parts), return_inverse=True)
-        total = lambda column: np.bincount(where, joined(table, column, np.uint32), len(words)).astype(np.int64)
-        counts, fresh = total("counts"), total("weights")
+        counts = np.bincount(where, joined(table, "counts", np.uint32), len(words)).astype(np.int64)
         known = counts > 0
         ids = np.where(known, np.cumsum(known) * shards + table["shard"][0].as_py(), 0).astype(np.uint64)
-        return replied(table, [len(x) for x in parts], ids[where], counts.astype(np.uint64)[where], fresh.astype(np.uint64)[where], int(counts.sum()), int(known.sum()))
+        return replied(table, [len(x) for x in parts], ids[where], counts.astype(np.uint64)[where], None, int(counts.sum()), int(known.sum()))
 
     return count
 
@@ -149,6 +151,13 @@ class Trie:
         out[rows[found]] = self.logs[place[found]]
         return out
 
+    def fresh(self, contexts: np.ndarray) -> np.ndarray:
+        """How many different next words each context has here."""
+        out = np.zeros(len(contexts), np.uint32)
+        at, found = self.contexts.successor(contexts)
+        out[found] = self.pointers.get(at[found] + 1) - self.pointers.get(at[found])
+        return out
+
 
 def look_up_pairs(table: pa.Table) -> pa.Table:
     """Build the shard's trie from the learned pairs of all blocks, then answer every block from it."""
@@ -157,7 +166,8 @@ def look_up_pairs(table: pa.Table) -> pa.Table:
     shares = joined(table, "weights", np.uint32).view(np.float32)
     learned = counts > 0
     trie = Trie(contexts[learned], nexts[learned], counts[learned], shares[learned])
-    return replied(table, [len(x) for x in parts], None, trie.steps(contexts, nexts), None)
+    fresh = [trie.fresh(x[np.diff(x, prepend=np.uint64(0)) > 0]) for x in parts]
+    return replied(table, [len(x) for x in parts], None, trie.steps(contexts, nexts), fresh)
 
 
 def fresh_share(counts: np.ndarray, fresh: np.ndarray) -> np.ndarray:
@@ -186,48 +196,59 @@ def score_texts(documents: DataFrame, learn: Column, doc_id: str = "doc_id", tex
 
     def ask_words(table: pa.Table) -> pa.Table:
         block = Block(table)
-        contexts, _, learned, _ = block.pairs()
         counts = np.bincount(block.tokens[block.learned], minlength=len(block.words))
-        fresh = np.bincount(contexts[learned > 0], minlength=len(block.words))
-        return asked(0, table["block"][0].as_py(), shard_slices(block.words, shards), block.words, None, counts, fresh)
+        return asked(0, table["block"][0].as_py(), shard_slices(block.words, shards), block.words, None, counts, None)
 
     def known(replies: pa.Table) -> tuple[np.ndarray, ...]:
         rows = replies.filter(pc.equal(replies["step"], 0)).sort_by("shard")
-        return tuple(joined(rows, c, np.uint64) for c in ("ids", "counts", "fresh"))
+        return tuple(joined(rows, c, np.uint64) for c in ("ids", "counts"))
 
     def placed(block: Block, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The block's pairs of learned words in the order of their shards, contexts and next words."""
+        """The block's pairs with a learned context in the order of their shards, contexts and next words.
+
+        Every shard of a context is asked, as each knows only its own next words;
+        a request without a pair of the block has the pair number -1.
+        """
         contexts, nexts, learned, where = block.pairs()
-        rows = np.flatnonzero((ids[contexts] > 0) & (ids[nexts] > 0))
-        v, w = ids[contexts[rows]], ids[nexts[rows]]
-        parts = counts[contexts[rows]] // np.uint64(SPLIT_AT) + np.uint64(1)
-        shard = (mixed(v + mixed(w) % parts * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(shards)).astype(np.int64)
+        rows = np.flatnonzero(ids[contexts] > 0)
+        parts = (counts // np.uint64(SPLIT_AT) + np.uint64(1)).astype(np.int64)
+        split = np.unique(contexts[rows])
+        split = split[parts[split] > 1]
+        every = np.repeat(split, parts[split])
+        part = np.arange(len(every)) - np.repeat(np.cumsum(parts[split]) - parts[split], parts[split])
+        own, w = np.concatenate([contexts[rows], every]), np.concatenate([ids[nexts[rows]], np.zeros(len(every), np.uint64)])
+        part = np.concatenate([mixed(w[: len(rows)]) % parts[contexts[rows]].astype(np.uint64), part.astype(np.uint64)])
+        rows = np.concatenate([rows, np.full(len(every), -1)])
+        v = ids[own]
+        shard = (mixed(v + part * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(shards)).astype(np.int64)
         order = np.lexsort((w, v, shard))
-        return rows[order], v[order], w[order], shard[order], contexts, nexts, learned, where
+        return rows[order], own[order], v[order], w[order], shard[order], contexts, nexts, learned, where
 
     def ask_pairs(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block = Block(table)
-        ids, counts, fresh = known(replies)
-        rows, v, w, shard, contexts, _, learned, _ = placed(block, ids, counts)
+        ids, counts = known(replies)
+        rows, own, v, w, shard, _, _, learned, _ = placed(block, ids, counts)
         cuts = np.searchsorted(shard, np.arange(shards + 1)).tolist()
         steps = np.diff(v, prepend=np.uint64(0))
         for a in cuts[:-1]:  # each shard's contexts count from 0
             steps[a : a + 1] = v[a : a + 1]
-        share = ((1 - fresh_share(counts, fresh)) / np.maximum(counts, 1)).astype(np.float32)[contexts[rows]]
+        share = (1 / np.maximum(counts, 1)).astype(np.float32)[own]
         slices = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        return asked(1, table["block"][0].as_py(), slices, steps, w, learned[rows], share.view(np.uint32))
+        return asked(1, table["block"][0].as_py(), slices, steps, w, np.where(rows < 0, 0, learned[rows]), share.view(np.uint32))
 
     def score(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block = Block(table)
-        ids, counts, fresh = known(replies)
-        rows, _, _, _, contexts, nexts, _, where = placed(block, ids, counts)
+        ids, counts = known(replies)
+        rows, context, _, _, shard, contexts, nexts, _, where = placed(block, ids, counts)
         total, words = replies["n_tokens"][0].as_py(), replies["n_words"][0].as_py()
         own = np.log10(counts + 0.5) - np.log10(total + 0.5 * (words + 1))
         answers = replies.filter(pc.equal(replies["step"], 1)).sort_by("shard")
         steps = np.zeros(len(contexts), np.int64)
-        steps[rows] = joined(answers, "counts", np.uint16)
+        steps[rows[rows >= 0]] = joined(answers, "counts", np.uint16)[rows >= 0]
+        first = (np.diff(context, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0)
+        new = fresh_share(counts, np.bincount(context[first], joined(answers, "fresh", np.uint32), len(counts)))[contexts]
         pair = np.where(steps > 0, 10.0 ** ((1 - steps) / STEPS_PER_DECADE), 0)
-        logs = np.log10(pair + fresh_share(counts, fresh)[contexts] * 10.0 ** own[nexts])
+        logs = np.log10((1 - new) * pair + new * 10.0 ** own[nexts])
         per_text = lambda values: pa.array(np.add.reduceat(values, block.firsts[:-1]))
         return pa.table(
             {

@@ -41,9 +41,10 @@ def test_counts_and_base_score_equal_brute_force(spark, monkeypatch):
         assert got[i].base_score == pytest.approx(base, abs=1e-8)
 
 
-@pytest.mark.parametrize("split_at", [200_000, 5])
-def test_score_equals_the_formula(spark, monkeypatch, split_at):
+@pytest.mark.parametrize(("split_at", "block_bytes"), [(200_000, 4_000_000), (5, 4_000_000), (200_000, 3000), (5, 3000)])
+def test_score_equals_the_formula(spark, monkeypatch, split_at, block_bytes):
     monkeypatch.setattr(ngram_lm, "SPLIT_AT", split_at)
+    monkeypatch.setattr("spokewise.llm.words.BLOCK_BYTES", block_bytes)
     rows = made_up_rows(2)
     got = scored(spark, rows, F.col("doc_id") % 4 > 0)
     learned = [tokens(text) for i, text in rows if i % 4]
