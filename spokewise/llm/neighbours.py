@@ -7,7 +7,9 @@ its true distance; once the projected distance is so large that a vector nearer
 than the best ones so far would lie inside with probability ``CERTAINTY``, the
 search may stop.
 
-The projected space is cut into cells of bounded size. A query first searches
+Of equal vectors only those with the smallest ids can be among the nearest, so
+the others are left out first. The projected space is cut into cells, and a cell
+that still holds too many vectors is dealt out in parts. A query first searches
 the cell it lies in, and then, with the distance it has found, only the cells
 that the same test does not rule out.
 """
@@ -29,7 +31,7 @@ PROJECTIONS = 8
 CERTAINTY = 0.99
 SAMPLE = 20_000  # projected vectors from which the borders of the cells are set
 CELL_ROWS = 20_000
-MOST_CELLS = 4096  # above these, cells are dealt out in parts
+MOST_CELLS = 4096
 LEAF = 64
 LEAVES_AT_ONCE = 8
 
@@ -142,6 +144,16 @@ def nearest(found: DataFrame, count: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
+def candidates(rows: DataFrame, count: int) -> DataFrame:
+    """Rows that can be among the ``count`` nearest of any row: of equal vectors those with the ``count`` + 1 smallest ids.
+
+    One more than asked for, as a row doesn't find its own id. Spark drops most
+    copies before it brings equal vectors together.
+    """
+    equal = Window.partitionBy("vector").orderBy("vec_id")
+    return rows.select("vec_id", "vector").withColumn("place", F.dense_rank().over(equal)).where(F.col("place") <= count + 1).drop("place")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each query row its ``count`` nearest other rows by Euclidean distance: query_id, rank, vec_id, score.
 
@@ -152,10 +164,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, ve
     checkpoint_root(vectors.sparkSession)
     sound = usable_vectors(vectors.where(F.col(f"`{vec_id}`").isNotNull()), vector)
     rows = sound.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").cast("array<double>").alias("vector"), is_query.alias("asks"))
-    total = rows.count()
-    sample = matrix(rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()["vector"])
+    able = candidates(rows, count).checkpoint()
+    total = able.count()
+    sample = matrix(able.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()["vector"])
     cells = Cells(sample @ directions(sample.shape[1]), min(MOST_CELLS, 1 + total // CELL_ROWS))
-    parts = 1 + total // (CELL_ROWS * MOST_CELLS)
     limit = chi_square(CERTAINTY, PROJECTIONS)
 
     def place(batches):
@@ -164,13 +176,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, ve
             cell = cells.of(own @ directions(own.shape[1])) if len(own) else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], [*batch.schema.names, "cell"])
 
-    placed = rows.mapInArrow(place, T.StructType([*rows.schema, T.StructField("cell", T.IntegerType())]))
-    points = placed.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")
-    queries = placed.where("asks").select(F.col("vec_id").alias("query_id"), "vector", "cell")
+    def placed(frame: DataFrame) -> DataFrame:
+        return frame.mapInArrow(place, T.StructType([*frame.schema, T.StructField("cell", T.IntegerType())]))
+
+    sizes = placed(able).groupBy("cell").agg(F.floor(1 + F.count("*") / CELL_ROWS).alias("parts")).checkpoint()
+    parts = F.broadcast(sizes)  # a row for each cell
+    points = placed(able).join(parts, "cell").select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    queries = placed(rows.where("asks").select("vec_id", "vector")).withColumnRenamed("vec_id", "query_id")
 
     def search(asked: DataFrame) -> DataFrame:
-        dealt = asked.select("query_id", "vector", "bound", "cell", every_part)
+        dealt = asked.join(parts, "cell").select("query_id", "vector", "bound", "cell", every_part)
         both = points.groupBy("cell", "part").cogroup(dealt.groupBy("cell", "part"))
         return both.applyInArrow(lambda own, asking: search_cell(own, asking, count), FOUND)
 

@@ -36,6 +36,20 @@ def test_recall_and_exact_scores(spark, monkeypatch, cell_rows):
     assert np.mean([i in dict((j, s) for s, j in got[q]) for q in want for _, i in want[q]]) > 0.97
 
 
+def test_copies_of_one_vector(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
+    rng = np.random.default_rng(6)
+    rows = {i: rng.standard_normal(8).tolist() for i in range(600)}
+    rows |= {i: rows[0] for i in range(0, 600, 3)}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<double>").repartition(6)
+    kept = neighbours.candidates(df, 4)
+    assert sorted(r.vec_id for r in kept.collect()) == sorted([*range(0, 15, 3), *(i for i in rows if i % 3)])
+    got = {}
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 30 == 0, 4, vector="vector").orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert got == brute_force(rows, range(0, 600, 30), 4)
+
+
 def test_few_candidates_and_empty_table(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [2.0, 2.0])], "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(df, F.col("vec_id") == 0).collect()
