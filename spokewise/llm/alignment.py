@@ -22,12 +22,14 @@ from __future__ import annotations
 import json
 import os
 import re
+import uuid
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,46 +39,42 @@ from spokewise.workspace import checkpoint_root
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")  # a blank that begins a word after another one
-UNEVEN = re.compile(r" (?:\s|$)|^\s")  # texts without this have no other blanks
-ALONE = re.compile(r"^\s|\s$|^$|▁")  # words that would not keep to themselves among others
-REMEMBERED = 600_000  # different words that a task holds
+REMEMBERED = 800_000  # different words that a task holds
 JOINED = 500  # words that are encoded as one text
 SLICE = 256  # texts that are handled together
 PAIRS = 8_000_000  # pairs of token ids in a broadcast value; 12 bytes each
 
 
-def aligned(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """Links between two token lists, given where each token ends, and how many links there are up to each group's end.
+def aligned(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between two token lists, given where each token ends, and whether each link is the last of its group.
 
     A link is an index into ``a`` and one into ``b``. The ends are rising, and the last ones are equal.
     """
-    left, right, groups = [], [], []
+    found = []  # (index into a, index into b, links of one-to-one groups from there; 0 for a link of a group that goes on)
     i, j, size = 0, 0, len(a)
-    while True:
+    while i < size:
         step, growing = 1, True
         while step:
             run = min(step, size - i)
             if run and a[i : i + run] == b[j : j + run]:
-                left.extend(range(i, i + run))
-                right.extend(range(j, j + run))
-                groups.extend(range(len(left) - run + 1, len(left) + 1))
+                found += i, j, run
                 i, j = i + run, j + run
             else:  # the first difference lies in this stretch, or nothing is left
                 growing = False
             step = step * 2 if growing else step // 2
-        if i == size:
-            return left, right, groups
-        left.append(i)
-        right.append(j)
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-            left.append(i)
-            right.append(j)
-        groups.append(len(left))
-        i, j = i + 1, j + 1
+        if i < size:
+            while a[i] != b[j]:
+                found += i, j, 0
+                if a[i] < b[j]:
+                    i += 1
+                else:
+                    j += 1
+            found += i, j, 1
+            i, j = i + 1, j + 1
+    left, right, runs = np.array(found, np.int64).reshape(-1, 3).T
+    lengths = np.maximum(runs, 1)
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.repeat(left, lengths) + within, np.repeat(right, lengths) + within, np.repeat(runs > 0, lengths)
 
 
 def byte_level_tokens(path: str) -> dict[bytes, int]:
@@ -117,54 +115,77 @@ class Words:
             pieces = map(own.id_to_piece, range(own.vocab_size()))
             self.bytes_a = {k: x for x, k in self.tokens.items()}
             self.bytes_b = [bytes([int(x[3:5], 16)]) if own.is_byte(k) else x.replace("▁", " ").encode() for k, x in enumerate(pieces)]
+            self.sizes_a = np.zeros(max(self.bytes_a, default=0) + 1, np.int64)
+            self.sizes_a[list(self.bytes_a)] = [len(x) for x in self.bytes_a.values()]
+            self.sizes_b = np.array([len(x) for x in self.bytes_b])
+            self.names = list(map(str, range(max(len(self.sizes_a), len(self.sizes_b)))))
             self.ready = True
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = np.zeros((0, 4), np.int64)  # tokens of both kinds, groups and links of each word; 0 if a tokenizer changes it
         self.links = np.zeros(0, np.int64)  # of all words, one after another
+        self.usual, self.usual_by = np.zeros((0, 2), np.int64), None  # what pair counts say of each word's links
+
+    def make_room(self) -> None:
+        """Begin anew if too many words are held. What earlier tasks of this process learned is kept until then."""
+        if not self.ready or len(self.known) > REMEMBERED:
+            self.forget()
 
     def _align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode and align words as one text."""
         text = " ".join(words)
         raw = f" {text}".encode()
         a, b = self.encoder_a.encode_ordinary(f" {text}"), self.encoder_b.encode(text)
-        bytes_a, bytes_b = [self.bytes_a[k] for k in a], [self.bytes_b[k] for k in b]
-        if b"".join(bytes_a) != raw or b"".join(bytes_b) != raw:
+        if b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
             if len(words) > 1:
                 raise ValueError("a tokenizer changes ordinary words")
             self.groups.append("")
             return np.zeros((1, 4), np.int64), np.zeros(0, np.int64)
-        ends_a, ends_b = (np.cumsum([len(x) for x in own]) for own in (bytes_a, bytes_b))
-        left, right, groups = aligned(ends_a.tolist(), ends_b.tolist())
-        links = np.array(a)[left] << 32 | np.array(b)[right]
-        last = np.array(groups) - 1
-        ia, ib = np.array(left)[last] + 1, np.array(right)[last] + 1  # where each group ends
-        names_a, names_b = list(map(str, a)), list(map(str, b))
-        written = [
-            f"{names_a[p]}|{names_b[r]}" if q - p == 1 == s - r else f"{','.join(names_a[p:q])}|{','.join(names_b[r:s])}"
-            for p, q, r, s in zip([0, *ia.tolist()], ia.tolist(), [0, *ib.tolist()], ib.tolist(), strict=False)
-        ]
-        ends = np.cumsum([len(x.encode()) + 1 for x in words])
-        groups_at = np.searchsorted(ends_a[ia - 1], ends) + 1
-        at = np.stack([np.searchsorted(ends_a, ends) + 1, np.searchsorted(ends_b, ends) + 1, groups_at, last[groups_at - 1] + 1], 1)
-        self.groups.extend(";".join(written[p:q]) for p, q in zip([0, *groups_at.tolist()], groups_at.tolist(), strict=False))
-        return np.diff(at, axis=0, prepend=0), links
+        ids_a, ids_b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        left, right, closes = aligned(ends_a.tolist(), ends_b.tolist())
+        last = np.flatnonzero(closes)
+        stops_a, stops_b = left[last] + 1, right[last] + 1
+        names = self.names
+        written = [f"{names[x]}|{names[y]}" for x, y in zip(ids_a[stops_a - 1].tolist(), ids_b[stops_b - 1].tolist(), strict=True)]
+        for g in np.flatnonzero(np.diff(last, prepend=-1) > 1).tolist():  # groups of more than one link
+            p, r = (stops_a[g - 1], stops_b[g - 1]) if g else (0, 0)
+            written[g] = f"{','.join([names[x] for x in a[p : stops_a[g]]])}|{','.join([names[x] for x in b[r : stops_b[g]]])}"
+        ends = np.cumsum([len(x) for x in (words if text.isascii() else [x.encode() for x in words])]) + np.arange(1, len(words) + 1)
+        groups_at = np.searchsorted(ends_a[stops_a - 1], ends) + 1
+        at = np.stack([stops_a[groups_at - 1], stops_b[groups_at - 1], groups_at, last[groups_at - 1] + 1], 1)
+        self.groups.extend([";".join(written[p:q]) for p, q in zip([0, *groups_at.tolist()], groups_at.tolist(), strict=False)])
+        return np.diff(at, axis=0, prepend=0), ids_a[left] << 32 | ids_b[right]
 
     def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words of the texts, one after another, and how many words each text has."""
-        split = [(WORD_START.split(x) if UNEVEN.search(x) else x.split(" ")) if x else [] for x in texts]
-        new = [x for x in set().union(*split) if x not in self.known]
-        even = [x for x in new if not ALONE.search(x)]
+        split = [x.split(" ") if x else [] for x in texts]
+        every, alone = set().union(*split), set()
+        uneven = {x for x in every if not x or x[0].isspace()}  # they come after a blank that begins no word
+        if uneven:
+            for k, text in enumerate(texts):
+                if not uneven.isdisjoint(split[k]):
+                    split[k] = WORD_START.split(text)
+                    alone.update(split[k])
+            every = set().union(*split)
+        new = [x for x in every if x not in self.known]
+        even = [x for x in new if "▁" not in x and x not in alone]
         runs = [even[k : k + JOINED] for k in range(0, len(even), JOINED)]
         if len(even) < len(new):
-            runs += [[x] for x in new if ALONE.search(x)]
+            runs += [[x] for x in new if "▁" in x or x in alone]
         learned = [(self.counts, self.links)]
         for words in runs:
             self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
             learned.append(self._align(words))
         self.counts, self.links = (np.concatenate(x) for x in zip(*learned, strict=True))
-        number = self.known.__getitem__
-        return np.fromiter(map(number, chain.from_iterable(split)), np.int64), np.array([len(x) for x in split], np.int64)
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64), np.array([len(x) for x in split], np.int64)
+
+    def judge(self, pair_counts: PairCounts) -> None:
+        """Bring ``usual`` up to date: for each word, the links with the highest count and the sum of all counts."""
+        if self.usual_by != pair_counts.key:
+            self.usual, self.usual_by = self.usual[:0], pair_counts.key
+        new = self.counts[len(self.usual) :, 3]
+        self.usual = np.concatenate([self.usual, per_text(pair_counts.of(self.links[len(self.links) - new.sum() :]), new)])
 
 
 def per_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -179,9 +200,8 @@ def unchanged(words: Words, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return per_text((words.counts[numbers, 0] == 0).astype(np.int64), sizes) == 0
 
 
-def linked_pairs(documents: DataFrame, words: Words, text: str = "text") -> DataFrame:
-    """``a``, ``b`` and ``n``: how many links of the whole corpus hold the token ids a and b linked."""
-    shared = documents.sparkSession.sparkContext.broadcast(words)
+def linked_pairs(documents: DataFrame, shared: Broadcast, text: str = "text") -> DataFrame:
+    """``a``, ``b`` and ``n``: how many links of the whole corpus hold the token ids a and b linked; ``shared`` holds ``Words``."""
 
     def totals(own: Words, times: np.ndarray) -> pa.RecordBatch:
         pairs, where = np.unique(own.links, return_inverse=True)
@@ -191,12 +211,12 @@ def linked_pairs(documents: DataFrame, words: Words, text: str = "text") -> Data
 
     def run(batches):
         own, times = shared.value, np.zeros(0, np.int64)
-        own.forget()
+        own.make_room()
         for batch in batches:
             for k in range(0, len(batch), SLICE):
                 if len(own.known) > REMEMBERED:
                     yield totals(own, times)
-                    own.forget()
+                    own.make_room()
                     times = np.zeros(0, np.int64)
                 numbers, sizes = own.numbers(batch["text"].slice(k, SLICE).to_pylist())
                 numbers = numbers[np.repeat(unchanged(own, numbers, sizes), sizes)]
@@ -213,6 +233,7 @@ class PairCounts:
     """Counts of linked token ids, and whether each is the highest of its id of the second tokenizer."""
 
     def __init__(self, rows: pa.Table):
+        self.key = uuid.uuid4().hex
         pairs = rows["a"].to_numpy().astype(np.int64) << 32 | rows["b"].to_numpy()
         order = np.argsort(pairs)
         self.pairs, self.n, self.best = pairs[order], rows["n"].to_numpy()[order], rows["best"].to_numpy()[order]
@@ -241,9 +262,9 @@ def align_texts(documents: DataFrame, words: Words, doc_id: str = "doc_id", text
     spark = documents.sparkSession
     checkpoint_root(spark)
     most = F.max("n").over(Window.partitionBy("b"))
-    pairs = linked_pairs(documents, words, text).withColumn("best", (F.col("n") == most).cast("long")).checkpoint()
-    turns = -(-max(1, pairs.count()) // PAIRS)
     shared = spark.sparkContext.broadcast(words)
+    pairs = linked_pairs(documents, shared, text).withColumn("best", (F.col("n") == most).cast("long")).checkpoint()
+    turns = -(-max(1, pairs.count()) // PAIRS)
     rows = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), *[F.lit(0).cast("long").alias(x) for x in TOTALS[4:]])
     for turn in range(turns):
         counts = spark.sparkContext.broadcast(PairCounts(pairs.where(F.col("b") % turns == turn).toArrow()))
@@ -262,19 +283,14 @@ def _looked_up(shared, counts, names: list[str]):
 
     def run(batches):
         own = shared.value
-        own.forget()
-        usual = np.zeros((0, 2), np.int64)  # of each word: links with the highest count, sum of counts
         for batch in batches:
             for k in range(0, len(batch), SLICE):
                 part = batch.slice(k, SLICE)
-                if len(own.known) > REMEMBERED:
-                    own.forget()
-                    usual = usual[:0]
-                before = int(own.counts[:, 3].sum())
+                own.make_room()
                 numbers, sizes = own.numbers(part["text"].to_pylist())
-                usual = np.concatenate([usual, per_text(counts.value.of(own.links[before:]), own.counts[len(usual) :, 3])])
+                own.judge(counts.value)
                 held = unchanged(own, numbers, sizes)
-                sums = per_text(np.concatenate([own.counts, usual], 1)[numbers], sizes) * held[:, None]
+                sums = per_text(np.concatenate([own.counts[numbers], own.usual[numbers]], 1), sizes) * held[:, None]
                 sums[:, 4:] += np.stack([part["n_best"].to_numpy(), part["count_sum"].to_numpy()], 1)
                 columns = {"doc_id": part["doc_id"], "text": part["text"]} | {x: pa.array(sums[:, c]) for c, x in enumerate(TOTALS)}
                 if "groups" in names:

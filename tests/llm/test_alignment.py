@@ -95,10 +95,10 @@ def test_stretches_of_any_length():
         a, b = ([*np.flatnonzero(rng.random(size) < x).tolist(), size] for x in share)
         if rng.random() < 0.3:
             b = a
-        left, right, groups = alignment.aligned(a, b)
+        left, right, closes = alignment.aligned(a, b)
         every = sorted(set(a) | set(b))
         assert list(zip(left, right, strict=True)) == [(sum(x < e for x in a), sum(x < e for x in b)) for e in every]
-        assert [every[g - 1] for g in groups] == sorted(set(a) & set(b))
+        assert [e for e, last in zip(every, closes, strict=True) if last] == sorted(set(a) & set(b))
 
 
 def test_empty_table_and_repeated_rows(spark, words):
