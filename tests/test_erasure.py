@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spokewise.jobs import analytics
 from spokewise.plans.erasure import erase_from_documents
+from spokewise.plans.trips import trips_typed
 
 ERASED = ["riderid", "rider_name", "dob", "gender", "payment_type", "payment_num"]
 
@@ -23,6 +24,26 @@ def test_document_keeps_all_but_the_person(spark):
     assert {r.line_no: r.doc for r in erase_from_documents(once, [7]).collect()} == got
 
 
+def test_unusual_documents_stay_whole(spark):
+    """Repeated keys, long numbers, escapes and a rider inside another object."""
+    start, rider = '"STARTTIME": "2024-01-01 08:00:00.000"', '"RIDER": {"RIDERID": 7, "LAST_NAME": "}{\\"", "MEMBER_TYPE": "day"}'
+    others = [
+        start + ', "BIKE": {"BIKEID":"a","BIKEID":"b"}',
+        start + ', "BIKE": {"BIKEID":12345678901234567890123456789012345678901}, "N": 1.50',
+        start + ', "START_STATION_ID": "5", "BIKE": {"RIDER": [1, {"RIDER": 2}], "BIKEID": "x,}"}',
+        start + ', "START_STATION_ID": 3, "START_STATION_ID": 4',
+    ]
+    texts = [f"{{{x}, {rider}}}" for x in others] + [f"{{{rider},{x}}}" for x in others] + [f'{{{start}, "RID\\u0045R": {{"RIDERID": 7}}}}', f"{{ {rider} , {rider} }}"]
+    lines = spark.createDataFrame([("f", k, x) for k, x in enumerate(texts)], "source_file string, line_no long, doc string")
+    erased = erase_from_documents(lines, [7]).orderBy("line_no")
+    got = [r.doc for r in erased.collect()]
+    kept = '"RIDER":{"MEMBER_TYPE":"day"}}'
+    assert got == [f"{{{x},{kept}" for x in others * 2] + [f'{{{start},"RIDER":{{}}}}', f"{{{kept}"]
+    before, after = (trips_typed(x).orderBy("line_no") for x in (lines, erased))
+    assert before.where("riderid = 7").count() == len(texts) and after.count() == len(texts)
+    assert after.drop(*ERASED).collect() == before.drop(*ERASED).collect()
+
+
 def test_typed_trips_differ_only_in_the_erased_columns(spark, odd):
     before = analytics.trips_typed_job(spark, odd)
     ids = [r.riderid for r in before.where("riderid IS NOT NULL").groupBy("riderid").count().orderBy(F.desc("count")).limit(3).collect()]
