@@ -103,12 +103,6 @@ def route_duration_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.route_duration_outliers(trips_typed(T.trip_lines(spark, root), columns=cols))
 
 
-def bike_usage_job(spark: SparkSession, root: str) -> DataFrame:
-    """Trips, ride minutes and idle minutes per bike and day."""
-    columns = ["starttime", "endtime", "duration", "bikeid"]
-    return reports.bike_usage(trips_typed(T.trip_lines(spark, root), columns=columns))
-
-
 def member_type_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     """How each member type's trips spread over hours and weekdays."""
     return reports.member_type_profiles(trips_typed(T.trip_lines(spark, root), columns=["starttime", "member_type"]))

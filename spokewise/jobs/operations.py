@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.jobs import tables as T
 from spokewise.plans.alternatives import outage_alternatives
+from spokewise.plans.bikes import bike_usage, unrecorded_moves
 from spokewise.plans.forecast import demand_forecast
 from spokewise.plans.outages import dock_outages
 from spokewise.plans.rebalancing import rebalancing_plan
 from spokewise.plans.stations import station_records
+from spokewise.plans.trips import trips_typed
 from spokewise.workspace import checkpoint_root
 
 
@@ -31,3 +33,15 @@ def demand_forecast_job(spark: SparkSession, root: str, cutoff: dt.date = dt.dat
     """Trips per borough and day from the cutoff on, next to what was forecast before it."""
     trips = T.enriched(spark, root, columns=["starttime", "start_station_id", "end_station_id"], with_weather=False)
     return demand_forecast(trips, T.weather(spark, root), cutoff)
+
+
+def bike_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, ride minutes and idle minutes per bike and day."""
+    columns = ["starttime", "endtime", "duration", "bikeid"]
+    return bike_usage(trips_typed(T.trip_lines(spark, root), columns=columns))
+
+
+def unrecorded_bike_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    """When bikes changed station without a trip."""
+    columns = ["starttime", "endtime", "bikeid", "start_station_id", "end_station_id"]
+    return unrecorded_moves(trips_typed(T.trip_lines(spark, root), columns=columns))

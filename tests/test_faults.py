@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.columns import format_date, is_one_object
 from spokewise.jobs import pipeline
-from spokewise.plans import reports
+from spokewise.plans import bikes, reports
 from spokewise.sources.loading import load_new_files, load_year
 from spokewise.sources.tables import RIDERS_SCHEMA, riders
 from spokewise.streaming.ingest import ingest_stream, streamed_trips
@@ -77,7 +77,7 @@ def test_mean_trips_count_days_without_trips(spark):
 def test_bike_usage(spark):
     rows = [("b", at(1, 8), at(1, 9), 60), ("b", at(1, 8, 30), at(1, 8, 40), 10), ("b", at(1, 10), None, None), ("b", at(2, 0), at(1, 1), 5), (None, at(1, 1), None, 1)]
     typed = spark.createDataFrame(rows, "bikeid string, starttime timestamp_ntz, endtime timestamp_ntz, duration long")
-    got = {(r.bikeid, r.trip_date.day): (r.num_trips, r.ride_minutes, r.idle_minutes) for r in reports.bike_usage(typed).collect()}
+    got = {(r.bikeid, r.trip_date.day): (r.num_trips, r.ride_minutes, r.idle_minutes) for r in bikes.bike_usage(typed).collect()}
     assert got == {("b", 1): (3, 70, 60), ("b", 2): (1, 5, 840)}
 
 
