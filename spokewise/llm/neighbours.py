@@ -16,6 +16,7 @@ that the same test does not rule out.
 
 from __future__ import annotations
 
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokewise.llm.vectors import matrix, usable_vectors
+from spokewise.llm.vectors import matrix, usable_vectors, vector_lengths
 from spokewise.workspace import checkpoint_root
 
 PROJECTIONS = 8
@@ -157,13 +158,19 @@ def candidates(rows: DataFrame, count: int) -> DataFrame:
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each query row its ``count`` nearest other rows by Euclidean distance: query_id, rank, vec_id, score.
 
-    Ties go to the smaller id. Vectors that are null, zero, of an unusual
-    length or not finite take no part, nor do rows without id; a row never
-    finds rows with its own id. With fewer candidates all are returned.
+    Ties go to the smaller id. Vectors that are null, zero or not finite take no
+    part, nor do rows without id; a row never finds rows with its own id, nor
+    vectors of another length, for which an index of their own is built. With
+    fewer candidates all are returned.
     """
     checkpoint_root(vectors.sparkSession)
     sound = usable_vectors(vectors.where(F.col(f"`{vec_id}`").isNotNull()), vector)
     rows = sound.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").cast("array<double>").alias("vector"), is_query.alias("asks"))
+    sizes = vector_lengths(rows, "vector")
+    return reduce(DataFrame.union, [_nearest_of_one_length(rows.where(F.size("vector") == size), count) for size in sizes])
+
+
+def _nearest_of_one_length(rows: DataFrame, count: int) -> DataFrame:
     able = candidates(rows, count).checkpoint()
     total = able.count()
     sample = matrix(able.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()["vector"])

@@ -23,6 +23,7 @@ against all others; where it is too low, all vectors of the label are compared.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.llm.components import connected_components
-from spokewise.llm.vectors import matrix, usable_vectors
+from spokewise.llm.vectors import matrix, usable_vectors, vector_lengths
 from spokewise.llm.words import mixed
 from spokewise.workspace import checkpoint_root
 
@@ -377,14 +378,23 @@ def missed_labels(classes: DataFrame, linked: DataFrame, threshold: float) -> li
     return [x for x, at in places.items() if (own_links := every[at] > 0).any() and share[at][own_links].mean() < RECALL]
 
 
+def _audited_links(classes: DataFrame, threshold: float) -> DataFrame:
+    """The links of classes of one length, found anew the exact way for labels where too many were missed."""
+    linked = linked_classes(classes, threshold)
+    if missed := missed_labels(classes, linked, threshold):
+        again = classes.where(F.col("label").isin(missed))
+        linked = linked.join(again, "vec_id", "left_anti").union(linked_classes(again, threshold, exact=True))
+    return linked
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Two vectors link when their labels are equal and not null and their cosine
     is at least ``threshold``. ``component_id`` is the smallest id that links
-    reach, and the row with that id is ``kept``. Vectors that are null, zero,
-    of an unusual length or not finite, and rows without label or id, link
-    with nothing. Rows with the same id count as different vectors.
+    reach, and the row with that id is ``kept``. Vectors that are null, zero or
+    not finite, and rows without label or id, link with nothing; others only
+    with vectors of their own length. Rows with the same id count as different vectors.
     """
     checkpoint_root(vectors.sparkSession)
     own_id = F.col(f"`{vec_id}`").cast("long")
@@ -396,10 +406,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, vec_id:
     sound = usable_vectors(rows.where("label IS NOT NULL"), "vector")
     copies = sound.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     classes = copies.select("label", F.col("first_id").alias("vec_id"), "vector", "copies")
-    linked = linked_classes(classes, threshold)
-    if missed := missed_labels(classes, linked, threshold):
-        again = classes.where(F.col("label").isin(missed))
-        linked = linked.join(again, "vec_id", "left_anti").union(linked_classes(again, threshold, exact=True))
+    sizes = vector_lengths(classes, "vector")
+    linked = reduce(DataFrame.union, [_audited_links(classes.where(F.size("vector") == size), threshold) for size in sizes])
     known = copies.join(linked.withColumnRenamed("vec_id", "first_id"), "first_id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")
     )

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(frame: DataFrame, vector: str) -> DataFrame:
-    """Rows whose vector is there, finite, not all zero, and as long as most such vectors.
-
-    Of equally common lengths the longest counts.
-    """
+    """Rows whose vector is there, finite and not all zero."""
     own = F.col(f"`{vector}`")
     finite = lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf"))
-    sound = frame.where(own.isNotNull() & F.forall(own, finite) & F.exists(own, lambda x: x != 0))
-    common = sound.groupBy(F.size(own).alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    return sound.where(F.size(own) == (common["size"] if common else 0))
+    return frame.where(own.isNotNull() & F.forall(own, finite) & F.exists(own, lambda x: x != 0))
+
+
+def vector_lengths(frame: DataFrame, vector: str) -> list[int]:
+    """The different lengths of a table's vectors, as vectors of different models don't compare; 0 for an empty table."""
+    return sorted(r[0] for r in frame.select(F.size(f"`{vector}`")).distinct().collect()) or [0]
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

@@ -50,6 +50,20 @@ def test_copies_of_one_vector(spark, monkeypatch):
     assert got == brute_force(rows, range(0, 600, 30), 4)
 
 
+def test_vectors_of_two_lengths(spark):
+    rng = np.random.default_rng(7)
+    sizes = {i: 12 if i % 3 else 5 for i in range(240)}
+    rows = {i: rng.standard_normal(n).tolist() for i, n in sizes.items()}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>").repartition(4)
+    got = {}
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 10 == 0, 3).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    for size in (12, 5):
+        own = {i: x for i, x in rows.items() if sizes[i] == size}
+        want = brute_force(own, [i for i in own if i % 10 == 0], 3)
+        assert {q: [i for _, i in got[q]] for q in want} == {q: [i for _, i in x] for q, x in want.items()}
+
+
 def test_few_candidates_and_empty_table(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [2.0, 2.0])], "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(df, F.col("vec_id") == 0).collect()

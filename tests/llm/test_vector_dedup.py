@@ -44,6 +44,14 @@ def test_equals_brute_force(spark, monkeypatch, shard_rows):
     assert np.mean([got[i] == want[i] for i in want]) > 0.99
 
 
+def test_vectors_of_two_lengths(spark):
+    long, short = made_up(3, (5, 20), 60), made_up(4, (2, 9), 30, size=6)
+    short = [(i + 1000, vector, label) for i, vector, label in short]
+    df = spark.createDataFrame(long + short, "vec_id long, embedding array<double>, label int").repartition(4)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    assert got == brute_force(long) | brute_force(short)
+
+
 def test_clumps_larger_than_the_beam_are_joined(spark):
     rng = np.random.default_rng(8)
     size, count = 64, 2 * vector_dedup.BEAM + 4
