@@ -10,8 +10,10 @@ from spokewise.jobs import tables as T
 from spokewise.plans.alternatives import outage_alternatives
 from spokewise.plans.bikes import bike_usage, unrecorded_moves
 from spokewise.plans.forecast import demand_forecast
+from spokewise.plans.identity import rider_persons
 from spokewise.plans.outages import dock_outages
 from spokewise.plans.rebalancing import rebalancing_plan
+from spokewise.plans.shifts import demand_shifts
 from spokewise.plans.stations import station_records
 from spokewise.plans.trips import trips_typed
 from spokewise.workspace import checkpoint_root
@@ -45,3 +47,13 @@ def unrecorded_bike_moves_job(spark: SparkSession, root: str) -> DataFrame:
     """When bikes changed station without a trip."""
     columns = ["starttime", "endtime", "bikeid", "start_station_id", "end_station_id"]
     return unrecorded_moves(trips_typed(T.trip_lines(spark, root), columns=columns))
+
+
+def demand_shifts_job(spark: SparkSession, root: str, min_days: int = 28, penalty: float = 25.0) -> DataFrame:
+    """Dates on which a station's daily trips moved to a lastingly different level."""
+    return demand_shifts(trips_typed(T.trip_lines(spark, root), columns=["starttime", "start_station_id"]), min_days, penalty)
+
+
+def duplicate_riders_job(spark: SparkSession, root: str) -> DataFrame:
+    """One person id for every rider id."""
+    return rider_persons(T.table(spark, root, "riders"))

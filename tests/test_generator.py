@@ -120,6 +120,14 @@ def test_export_writes_every_document_once_by_month(spark, trips):
     assert max(sizes) <= 200_000
 
 
+def test_export_fills_its_files(spark, trips):
+    docs = S.to_documents(trips).withColumn("starttime", F.lit("2024-03-05 10:00:00").cast("timestamp_ntz"))
+    path = tempfile.mkdtemp(prefix="run-")
+    write_documents(docs, path, max_file_bytes=100_000)
+    sizes = sorted(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(path) for f in fs if f.endswith(".gz"))
+    assert sizes[-1] <= 100_000 and sum(size >= 60_000 for size in sizes) >= len(sizes) // 2
+
+
 def test_weight_intervals_brute_force(spark, sf001):
     got = pipeline.weight_intervals_job(spark, sf001).toPandas()
     order = {
