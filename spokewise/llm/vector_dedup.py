@@ -5,10 +5,10 @@ its few nearest centres. A shard links its vectors in a flat graph whose
 neighbour lists are pruned so that every direction keeps one near neighbour.
 The lists of a vector from all its shards are united, so a search in one shard
 also follows what the others found. A greedy search from the medoid then leads
-to every vector's surroundings and links the vectors in range into groups. A
-search holds a fixed number of candidates, so a dense clump can hide what else
-is in range; groups of a shard that are near enough to hold such a pair are
-therefore compared exactly. No two vectors in range stay apart within a shard.
+to every vector's surroundings. From there it goes on through every vector in
+range, however many there are, and links all that it meets in range. Some random
+neighbours stay in every list: the lists of a dense clump name only its own
+members otherwise, and would hide other clumps in range of it.
 
 What the shards find only has to connect near-duplicates. Each connected set
 is then compared exactly, in blocks, which counts every link and yields no
@@ -40,13 +40,15 @@ from spokewise.workspace import checkpoint_root
 SHARD_ROWS = 500
 SAMPLE = 20_000  # vectors from which centres are taken
 DEGREE = 16  # neighbours that a pruned list keeps
+FAR = 8  # random neighbours beside them
 BEAM = 48  # candidates that a search holds
 SPREAD = 1.2  # how much nearer to a kept neighbour a candidate must be to be pruned
 OVERLAPS = (2, 3, 4, 6, 8, 12, 16)  # shards for each vector; beyond these all vectors of a label are compared
 MEETING = 0.995  # of the partners at the threshold that must share a shard with their vector
-AUDITED = 1_000  # vectors of each large label whose links are checked against all others
+AUDITED = 1_000  # vectors of each large label whose links are checked against all others; fewer if there are many such labels
 RECALL = 0.98  # mean share of its links that an audited vector must have
 BLOCK_ROWS = 2_000
+ROUNDING = 1e-5  # more than a search in single precision can be off; links are judged in double precision
 
 
 def united(*rows: np.ndarray) -> np.ndarray:
@@ -129,8 +131,37 @@ class Graph:
                 rows = every[k : k + 500]
                 lists[rows] = self.pruned(rows, united(self.search(rows), self.lists[rows]))
             self.lists = self.both_ways(lists)
+        far = np.random.default_rng(len(every)).integers(0, len(every), (len(every), FAR))
+        self.lists = united(self.lists, far)
         return self
 
+    def within(self, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``rows`` and the vectors found within the threshold of each.
+
+        Every vector in range is expanded, so the beam of the search that leads
+        there doesn't limit how many are found.
+        """
+        found = self.search(rows)
+        seen = np.zeros((len(rows), len(self.vectors)), bool)
+        seen[np.arange(len(rows)), rows] = True
+        row, place = np.nonzero(found >= 0)
+        new = np.zeros_like(seen)
+        new[row, found[row, place]] = True
+        links = []
+        while True:
+            row, other = np.nonzero(new & ~seen)
+            seen |= new
+            close = [np.einsum("ed,ed->e", self.vectors[rows[row[k : k + 50_000]]], self.vectors[other[k : k + 50_000]]) for k in range(0, len(row), 50_000)]
+            near = np.concatenate([*close, np.zeros(0)]) >= threshold
+            row, other = row[near], other[near]
+            if not len(row):
+                return tuple(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (zip(*links, strict=True) if links else ([], [])))
+            links.append((row, other))
+            new[:] = False
+            for named in self.lists[other].T:
+                some = named >= 0
+                new[row[some], named[some]] = True
+
     def both_ways(self, lists: np.ndarray) -> np.ndarray:
         """Lists with the nodes that name each node added, up to as many again."""
         source, target = np.repeat(np.arange(len(lists)), lists.shape[1]), lists.reshape(-1)
@@ -170,36 +201,6 @@ def groups(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
-def bridges(vectors: np.ndarray, group: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links within the threshold between groups, at least one for any two groups that have some.
-
-    Each group lies in a ball around its mean; only groups whose balls are near
-    enough to each other are compared.
-    """
-    order = np.argsort(group, kind="stable")
-    starts = np.flatnonzero(np.diff(group[order], prepend=-1))
-    members = np.split(order, starts[1:])
-    sizes = np.diff(starts, append=len(order))
-    means = np.add.reduceat(vectors[order], starts) / sizes[:, None]
-    radius = np.maximum.reduceat(np.sqrt(((vectors[order] - np.repeat(means, sizes, axis=0)) ** 2).sum(1)), starts)
-    reach, squares = np.sqrt(max(0, 2 - 2 * threshold)) + 1e-6, (means**2).sum(1)
-    near, far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for k in range(len(members)):
-        gaps = squares[k + 1 :] + squares[k] - 2 * means[k + 1 :] @ means[k]
-        close = k + 1 + np.flatnonzero(gaps <= (radius[k + 1 :] + radius[k] + reach) ** 2)
-        if not len(close):
-            continue
-        others = np.concatenate([members[x] for x in close])
-        for at in range(0, sizes[k], 500):
-            own = members[k][at : at + 500]
-            scores = vectors[own] @ vectors[others].T
-            best = scores.argmax(0)
-            found = scores[best, np.arange(len(others))] >= threshold
-            near.append(own[best[found]])
-            far.append(others[found])
-    return np.concatenate(near), np.concatenate(far)
-
-
 def in_range(threshold: float):
     """Connect all vectors of a shard that are within the threshold: each with the first of its group.
 
@@ -218,18 +219,13 @@ def in_range(threshold: float):
         graph = Graph(vectors)
         graph.lists = np.full((len(ids), place.max(initial=0) + 1), -1)
         graph.lists[owner, place] = at
-        near, far = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        first = np.arange(len(ids))
         for k in range(0, len(ids), 500):
-            rows = np.arange(k, min(k + 500, len(ids)))
-            found = graph.search(rows)
-            row, place = np.nonzero(found >= 0)
-            other = found[row, place]
-            close = np.einsum("ed,ed->e", vectors[rows[row]], vectors[other]) >= threshold
-            near.append(rows[row[close]])
-            far.append(other[close])
-        near, far = np.concatenate(near), np.concatenate(far)
-        more = bridges(vectors, groups(len(ids), near, far), threshold)
-        first = groups(len(ids), np.concatenate([near, more[0]]), np.concatenate([far, more[1]]))
+            row, other = graph.within(np.arange(k, min(k + 500, len(ids))), threshold - ROUNDING)
+            apart = first[k + row] != first[other]
+            row, other = k + row[apart], other[apart]
+            close = np.einsum("ed,ed->e", vectors[row], vectors[other]) >= threshold
+            first = groups(len(ids), np.concatenate([np.arange(len(ids)), row[close]]), np.concatenate([first, other[close]]))
         linked = np.flatnonzero(first != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
@@ -297,19 +293,34 @@ def by_pairs(parts: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     return shards
 
 
+def shares(wanted: np.ndarray) -> np.ndarray:
+    """How many vectors of each label to sample: what it wants, or as many as any other if that is more than the whole sample."""
+    level = float(SAMPLE)
+    while np.minimum(wanted, level).sum() > SAMPLE:
+        level *= 0.9
+    return np.minimum(wanted, level).astype(np.int64)
+
+
 def dealers_of(classes: DataFrame, threshold: float, exact: bool) -> dict[int, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
-    """How to deal the vectors of each label that one shard can't hold; centres come from a fixed sample of all such labels."""
-    sizes = classes.groupBy("label").count().where(F.col("count") > SHARD_ROWS)
-    if exact:
-        return {label: by_pairs(1 + count // BLOCK_ROWS) for label, count in sizes.collect()}
-    rows = classes.join(sizes, "label").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("label", "count", "vector").toArrow()
-    vectors, labels, counts = unit(matrix(rows["vector"])), rows["label"].to_numpy(), rows["count"].to_numpy()
-    dealers = {}
+    """How to deal the vectors of each label that one shard can't hold.
+
+    Centres come from a sample of bounded size, in which every such label has its
+    own part. Labels too many to have one each are compared as a whole.
+    """
+    sizes = dict(classes.groupBy("label").count().where(F.col("count") > SHARD_ROWS).collect())
+    dealers = {label: by_pairs(1 + count // BLOCK_ROWS) for label, count in sizes.items()}
+    if exact or not sizes:
+        return dealers
+    counts = np.array(list(sizes.values()))
+    drawn = [(label, count, int(share)) for (label, count), share in zip(sizes.items(), shares(AUDITED + counts // (SHARD_ROWS // 2)), strict=True)]
+    parts = classes.sparkSession.createDataFrame(drawn, "label long, count long, share long")
+    rows = classes.join(parts, "label").where(F.pmod(F.xxhash64("vec_id"), F.col("count")) < F.col("share"))
+    rows = rows.orderBy(F.xxhash64("vec_id")).limit(2 * SAMPLE).select("label", "vector").toArrow()
+    vectors, labels = unit(matrix(rows["vector"])), rows["label"].to_numpy()
     for label in np.unique(labels):
-        own, count = vectors[labels == label], int(counts[labels == label][0])
-        centres = 1 + count // (SHARD_ROWS // 2)
-        overlap = meeting(own, centres, threshold)
-        dealers[int(label)] = by_centres(own[:centres], overlap) if overlap else by_pairs(1 + count // BLOCK_ROWS)
+        own, centres = vectors[labels == label], 1 + sizes[int(label)] // (SHARD_ROWS // 2)
+        if len(own) > OVERLAPS[-1] and (overlap := meeting(own, centres, threshold)):
+            dealers[int(label)] = by_centres(own[:centres], overlap)
     return dealers
 
 
@@ -355,7 +366,8 @@ def linked_classes(classes: DataFrame, threshold: float, exact: bool = False) ->
 def missed_labels(classes: DataFrame, linked: DataFrame, threshold: float) -> list[int]:
     """Labels beyond one shard where sampled vectors have, on average, too small a share of their links."""
     sizes = classes.groupBy("label").count().where(F.col("count") > SHARD_ROWS)
-    drawn = classes.join(sizes, "label").where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("count")) < AUDITED)
+    audited = min(AUDITED, 1 + SAMPLE // max(1, sizes.count()))
+    drawn = classes.join(sizes, "label").where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("count")) < audited).limit(2 * SAMPLE)
     sample = drawn.join(linked, "vec_id", "left").select("label", "vector", "copies", "links").toArrow()
     own, labels = unit(matrix(sample["vector"])), sample["label"].to_numpy()
     places = {int(x): np.flatnonzero(labels == x) for x in np.unique(labels)}

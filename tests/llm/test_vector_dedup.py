@@ -85,6 +85,27 @@ def test_isolated_pairs_beside_a_large_group(spark, monkeypatch):
     assert got == want
 
 
+def test_search_finds_all_in_range():
+    rows = made_up(5, (5, 20, 150), 400)
+    vectors = vector_dedup.unit(np.array([v for _, v, _ in rows]))
+    graph = vector_dedup.Graph(vectors).build()
+    row, other = graph.within(np.arange(len(rows)), 0.93)
+    close = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(close, False)
+    assert set(zip(row.tolist(), other.tolist(), strict=True)) == set(zip(*(x.tolist() for x in np.nonzero(close)), strict=True))
+
+
+def test_small_label_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 20)
+    monkeypatch.setattr(vector_dedup, "SAMPLE", 60)
+    rows = [(i, v, int(i % 30 == 0)) for i, v, _ in made_up(6, (40, 90), 800)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    want = brute_force(rows)
+    assert np.mean([got[i] == want[i] for i in want]) > 0.99
+    assert all(got[i] == want[i] for i, _, label in rows if label)
+
+
 def test_odd_rows(spark):
     v = [1.0, 2.0, 3.0]
     rows = [(1, v, 0), (2, v, None), (3, None, 0), (4, [0.0] * 3, 0), (5, [1.0, float("nan"), 1.0], 0), (6, [1.0], 0), (7, [2e300, 4e300, 6e300], 0), (None, v, 0)]
