@@ -5,10 +5,11 @@ its few nearest centres. A shard links its vectors in a flat graph whose
 neighbour lists are pruned so that every direction keeps one near neighbour.
 The lists of a vector from all its shards are united, so a search in one shard
 also follows what the others found. A greedy search from the medoid then leads
-to every vector's surroundings. From there it goes on through every vector in
-range, however many there are, and links all that it meets in range. Some random
-neighbours stay in every list: the lists of a dense clump name only its own
-members otherwise, and would hide other clumps in range of it.
+to every vector's surroundings and links it with what is in range there. Where
+all that a search holds is in range, more may be: such searches go on together
+through the neighbours of all vectors they are linked with, however many there
+are, until nothing new is in range. Some random neighbours stay in every list:
+the lists of a dense clump would otherwise name only its own members.
 
 What the shards find only has to connect near-duplicates. Each connected set
 is then compared exactly, in blocks, which counts every link and yields no
@@ -48,7 +49,6 @@ MEETING = 0.995  # of the partners at the threshold that must share a shard with
 AUDITED = 1_000  # vectors of each large label whose links are checked against all others; fewer if there are many such labels
 RECALL = 0.98  # mean share of its links that an audited vector must have
 BLOCK_ROWS = 2_000
-ROUNDING = 1e-5  # more than a search in single precision can be off; links are judged in double precision
 
 
 def united(*rows: np.ndarray) -> np.ndarray:
@@ -62,6 +62,7 @@ class Graph:
     """A flat graph over unit vectors; all searches advance together, one step of each at a time."""
 
     def __init__(self, vectors: np.ndarray):
+        self.exact = vectors  # searches run in single precision, links are judged in double
         self.vectors = vectors.astype(np.float32)
         self.medoid = int((self.vectors @ self.vectors.mean(0)).argmax())
         rng = np.random.default_rng(len(vectors))
@@ -135,32 +136,34 @@ class Graph:
         self.lists = united(self.lists, far)
         return self
 
-    def within(self, rows: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``rows`` and the vectors found within the threshold of each.
-
-        Every vector in range is expanded, so the beam of the search that leads
-        there doesn't limit how many are found.
-        """
-        found = self.search(rows)
-        seen = np.zeros((len(rows), len(self.vectors)), bool)
-        seen[np.arange(len(rows)), rows] = True
-        row, place = np.nonzero(found >= 0)
-        new = np.zeros_like(seen)
-        new[row, found[row, place]] = True
-        links = []
-        while True:
-            row, other = np.nonzero(new & ~seen)
-            seen |= new
-            close = [np.einsum("ed,ed->e", self.vectors[rows[row[k : k + 50_000]]], self.vectors[other[k : k + 50_000]]) for k in range(0, len(row), 50_000)]
-            near = np.concatenate([*close, np.zeros(0)]) >= threshold
-            row, other = row[near], other[near]
-            if not len(row):
-                return tuple(np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (zip(*links, strict=True) if links else ([], [])))
-            links.append((row, other))
-            new[:] = False
-            for named in self.lists[other].T:
-                some = named >= 0
-                new[row[some], named[some]] = True
+    def linked(self, threshold: float) -> np.ndarray:
+        """For each vector the first of those that links within the threshold lead to."""
+        first, full = np.arange(len(self.vectors)), np.zeros(len(self.vectors), bool)
+        for k in range(0, len(first), 500):
+            found = self.search(np.arange(k, min(k + 500, len(first))))
+            row, place = np.nonzero(found >= 0)
+            row, other = k + row, found[row, place]
+            close = np.einsum("ed,ed->e", self.exact[row], self.exact[other]) >= threshold
+            full[k : k + 500] = np.bincount(row[close] - k, minlength=len(found)) == BEAM
+            first = joined(first, row[close], other[close])
+        while len(more := self.beyond(first, full, threshold)):
+            first = joined(first, *more.T)
+        return first
+
+    def beyond(self, first: np.ndarray, full: np.ndarray, threshold: float) -> np.ndarray:
+        """Links from vectors whose search was full to what lies next to their groups: one for each vector met in range."""
+        links = [np.zeros((0, 2), np.int64)]
+        for group in np.unique(first[full]):
+            members = np.flatnonzero(first == group)
+            own, met = members[full[members]], np.unique(self.lists[members])
+            met = met[met >= 0]
+            met = met[first[met] != group]
+            for k in range(0, len(own) if len(met) else 0, 500):
+                scores = self.exact[own[k : k + 500]] @ self.exact[met].T
+                best = scores.argmax(0)
+                near = scores[best, np.arange(len(met))] >= threshold
+                links.append(np.stack([own[k + best[near]], met[near]], axis=1))
+        return np.concatenate(links)
 
     def both_ways(self, lists: np.ndarray) -> np.ndarray:
         """Lists with the nodes that name each node added, up to as many again."""
@@ -189,9 +192,9 @@ def neighbour_lists(shard: pa.Table) -> pa.Table:
     return pa.table({"vec_id": ids[row], "neighbour": ids[graph.lists[row, place]]})
 
 
-def groups(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` places the smallest place that the links between ``a`` and ``b`` reach."""
-    least = np.arange(count)
+def joined(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place of each place's group, after links between ``a`` and ``b`` have joined groups."""
+    least = least.copy()
     while (apart := least[a] != least[b]).any():
         a, b = a[apart], b[apart]
         one, other = least[a], least[b]
@@ -219,13 +222,7 @@ def in_range(threshold: float):
         graph = Graph(vectors)
         graph.lists = np.full((len(ids), place.max(initial=0) + 1), -1)
         graph.lists[owner, place] = at
-        first = np.arange(len(ids))
-        for k in range(0, len(ids), 500):
-            row, other = graph.within(np.arange(k, min(k + 500, len(ids))), threshold - ROUNDING)
-            apart = first[k + row] != first[other]
-            row, other = k + row[apart], other[apart]
-            close = np.einsum("ed,ed->e", vectors[row], vectors[other]) >= threshold
-            first = groups(len(ids), np.concatenate([np.arange(len(ids)), row[close]]), np.concatenate([first, other[close]]))
+        first = graph.linked(threshold)
         linked = np.flatnonzero(first != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 

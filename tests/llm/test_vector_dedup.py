@@ -85,14 +85,13 @@ def test_isolated_pairs_beside_a_large_group(spark, monkeypatch):
     assert got == want
 
 
-def test_search_finds_all_in_range():
-    rows = made_up(5, (5, 20, 150), 400)
-    vectors = vector_dedup.unit(np.array([v for _, v, _ in rows]))
-    graph = vector_dedup.Graph(vectors).build()
-    row, other = graph.within(np.arange(len(rows)), 0.93)
-    close = vectors @ vectors.T >= 0.93
-    np.fill_diagonal(close, False)
-    assert set(zip(row.tolist(), other.tolist(), strict=True)) == set(zip(*(x.tolist() for x in np.nonzero(close)), strict=True))
+def test_search_joins_all_in_range(monkeypatch):
+    rows = [(i, v, 0) for i, v, _ in made_up(5, (5, 20, 150), 400)]
+    graph = vector_dedup.Graph(vector_dedup.unit(np.array([v for _, v, _ in rows]))).build()
+    want = [component for _, component in brute_force(rows).values()]
+    assert graph.linked(0.93).tolist() == want
+    monkeypatch.setattr(vector_dedup.Graph, "search", lambda self, rows: np.full((len(rows), 1), -1))
+    assert graph.linked(0.93).tolist() == list(range(len(rows)))
 
 
 def test_small_label_beside_a_large_one(spark, monkeypatch):
