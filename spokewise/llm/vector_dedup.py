@@ -8,8 +8,8 @@ also follows what the others found. A greedy search from the medoid then leads
 to every vector's surroundings and links it with what is in range there. Where
 all that a search holds is in range, more may be: such searches go on together
 through the neighbours of all vectors they are linked with, however many there
-are, until nothing new is in range. Some random neighbours stay in every list:
-the lists of a dense clump would otherwise name only its own members.
+are, there are, until nothing new is in range. They also go through some random
+neighbours, as the lists of a dense clump may name only its own members.
 
 What the shards find only has to connect near-duplicates. Each connected set
 is then compared exactly, in blocks, which counts every link and yields no
@@ -41,7 +41,7 @@ from spokewise.workspace import checkpoint_root
 SHARD_ROWS = 500
 SAMPLE = 20_000  # vectors from which centres are taken
 DEGREE = 16  # neighbours that a pruned list keeps
-FAR = 8  # random neighbours beside them
+FAR = 8  # random neighbours that a full search also goes through
 BEAM = 48  # candidates that a search holds
 SPREAD = 1.2  # how much nearer to a kept neighbour a candidate must be to be pruned
 OVERLAPS = (2, 3, 4, 6, 8, 12, 16)  # shards for each vector; beyond these all vectors of a label are compared
@@ -132,8 +132,6 @@ class Graph:
                 rows = every[k : k + 500]
                 lists[rows] = self.pruned(rows, united(self.search(rows), self.lists[rows]))
             self.lists = self.both_ways(lists)
-        far = np.random.default_rng(len(every)).integers(0, len(every), (len(every), FAR))
-        self.lists = united(self.lists, far)
         return self
 
     def linked(self, threshold: float) -> np.ndarray:
@@ -153,9 +151,10 @@ class Graph:
     def beyond(self, first: np.ndarray, full: np.ndarray, threshold: float) -> np.ndarray:
         """Links from vectors whose search was full to what lies next to their groups: one for each vector met in range."""
         links = [np.zeros((0, 2), np.int64)]
+        far = np.random.default_rng(len(first)).integers(0, len(first), (len(first), FAR))
         for group in np.unique(first[full]):
             members = np.flatnonzero(first == group)
-            own, met = members[full[members]], np.unique(self.lists[members])
+            own, met = members[full[members]], np.union1d(self.lists[members], far[members])
             met = met[met >= 0]
             met = met[first[met] != group]
             for k in range(0, len(own) if len(met) else 0, 500):
