@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.jobs import tables as T
 from spokewise.plans.alternatives import outage_alternatives
 from spokewise.plans.bikes import bike_usage, unrecorded_moves
+from spokewise.plans.fleet import fleet_peaks
 from spokewise.plans.forecast import demand_forecast
 from spokewise.plans.identity import rider_persons
 from spokewise.plans.outages import dock_outages
@@ -49,6 +50,11 @@ def unrecorded_bike_moves_job(spark: SparkSession, root: str) -> DataFrame:
     return unrecorded_moves(trips_typed(T.trip_lines(spark, root), columns=columns))
 
 
+def fleet_peaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The most bikes in use at one moment of each day, and the daily mean."""
+    return fleet_peaks(trips_typed(T.trip_lines(spark, root), columns=["starttime", "endtime", "bikeid"]))
+
+
 def demand_shifts_job(spark: SparkSession, root: str, min_days: int = 28, penalty: float = 25.0) -> DataFrame:
     """Dates on which a station's daily trips moved to a lastingly different level."""
     return demand_shifts(trips_typed(T.trip_lines(spark, root), columns=["starttime", "start_station_id"]), min_days, penalty)
