@@ -72,10 +72,13 @@ def _swap_destinations(away: np.ndarray, moves: dict) -> bool:
     every = list(moves)
     a, b = np.array(every).T
     own, used, changed = away[a, b], set(), False
+    place = {move: n for n, move in enumerate(every)}
     for k in range(len(every)):
         if k in used:
             continue
         saved = own[k] + own - away[a[k], b] - away[a, b[k]]
+        if saved.max() <= WORTH:
+            continue
         for other in np.argsort(-saved)[: len(used) + 1].tolist():
             if saved[other] <= WORTH:
                 break
@@ -85,7 +88,7 @@ def _swap_destinations(away: np.ndarray, moves: dict) -> bool:
                     _shift(moves, move, sign * bikes)
                 used |= {k, other}
                 # Moves that grew by this swap wait for the next turn.
-                used |= {n for n, m in enumerate(every) if m in ((a[k], b[other]), (a[other], b[k]))}
+                used |= {place[m] for m in ((a[k], b[other]), (a[other], b[k])) if m in place}
                 changed = True
                 break
     return changed
@@ -126,5 +129,7 @@ def rebalancing_plan(status: DataFrame, positions: DataFrame) -> DataFrame:
     ``station_lat`` and ``station_lon``; of several positions the nearest ones count.
     """
     places = positions.select("station_id", F.col("station_lat").alias("lat"), F.col("station_lon").alias("lon")).dropna().distinct()
-    nights = night_states(status).join(places, "station_id").groupBy("plan_date")
+    # A night is little data but long work: dealt by number, nights are not put together again into a few tasks.
+    tasks = max(1, int(status.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    nights = night_states(status).join(places, "station_id").repartition(tasks, "plan_date").groupBy("plan_date")
     return nights.applyInPandas(_plan_night, "plan_date date, from_station_id long, to_station_id long, bikes long, distance_m double")

@@ -5,6 +5,7 @@ import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from spokewise.jobs import tables as T
 from spokewise.plans.alternatives import metres
@@ -68,3 +69,13 @@ def test_nights_without_moves(spark):
     rows = [(1, at, at, 9, 1, True), (2, at, at, 9, None, True), (3, at, at, 0, 9, False), (4, at + dt.timedelta(hours=2), at, 0, 9, True)]
     places = spark.createDataFrame([(k, 40.0, -74.0) for k in range(1, 5)], "station_id long, station_lat double, station_lon double")
     assert rebalancing_plan(spark.createDataFrame(rows, STATUS_SCHEMA), places).count() == 0
+
+
+def test_nights_are_planned_side_by_side(spark):
+    at = dt.datetime(2024, 6, 1, 1)
+    rows = [(k, at + dt.timedelta(days=d), at, bikes, 9 - bikes, True) for d in range(12) for k, bikes in ((1, 9), (2, 0))]
+    status = spark.createDataFrame(rows, STATUS_SCHEMA)
+    places = spark.createDataFrame([(1, 40.0, -74.0), (2, 40.1, -74.0)], "station_id long, station_lat double, station_lon double")
+    plan = rebalancing_plan(status, places).withColumn("task", F.spark_partition_id()).collect()
+    assert len(plan) == 12 and all(r.bikes == 4 for r in plan)
+    assert len({r.task for r in plan}) > 2
