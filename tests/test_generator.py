@@ -51,6 +51,16 @@ def test_draws_ranges_uniform_and_repeatable(spark):
     assert S.draws(spark, N, SEED + 1, 50).exceptAll(a).count() > 0
 
 
+def test_trips_of_a_rider_lie_together_when_riders_are_many(spark):
+    many = S.MANY_RIDERS
+    drawn = S.draws_by_rider(spark, 3 * many, SEED, many)
+    plain = S.draws(spark, 3 * many, SEED, many)
+    assert drawn.exceptAll(plain).count() == 0 and plain.exceptAll(drawn).count() == 0
+    placed = drawn.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.task.nunique() > 1 and (placed.groupby("rider_r").task.nunique() == 1).all()
+    assert all(rows.rider_r.is_monotonic_increasing for _, rows in placed.groupby("task"))
+
+
 def test_synthesized_shares_follow_weights(trips, spark, sf001):
     pdf = trips.toPandas()
     assert len(pdf) == N and pdf.row_id.is_unique
