@@ -130,6 +130,20 @@ def test_export_writes_every_document_once_by_month(spark, trips):
     assert max(sizes) <= 200_000
 
 
+def test_large_export_writes_every_document_once_without_moving_it(spark, trips):
+    docs = S.to_documents(trips, keep=["starttime"])
+    path = tempfile.mkdtemp(prefix="run-")
+    write_documents(docs.repartition(3), path, max_file_bytes=20_000, shuffled_bytes=0)
+    back = spark.read.text(path)
+    assert back.select("value").exceptAll(docs.select("doc")).count() == 0
+    assert docs.select("doc").exceptAll(back.select("value")).count() == 0
+    typed = type_documents(back.withColumnRenamed("value", "doc"), keep=["year", "month"])
+    assert typed.where("year(starttime) != year OR month(starttime) != int(month)").count() == 0
+    files = [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".gz")]
+    assert max(map(os.path.getsize, files)) <= 20_000
+    assert len({os.path.basename(f).split("-")[1] for f in files}) == 3  # a task's number in every file name
+
+
 def test_export_fills_its_files(spark, trips):
     docs = S.to_documents(trips).withColumn("starttime", F.lit("2024-03-05 10:00:00").cast("timestamp_ntz"))
     path = tempfile.mkdtemp(prefix="run-")
